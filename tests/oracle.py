@@ -20,7 +20,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, digits):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -30,7 +30,12 @@ def _norm(v, digits):
         seq = v.tolist() if hasattr(v, "tolist") else v
         return tuple(_norm(x, digits) for x in seq)
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+        v = v.to_pydatetime()
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        import datetime as _dt
+        return v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, int) and not isinstance(v, bool):
+        return float(v)
     return v
 
 
@@ -42,7 +47,8 @@ def rows(df: pd.DataFrame, digits: int) -> list[tuple]:
 
 
 def spark_rows(sdf, digits: int = 6) -> list[tuple]:
-    return rows(pd.DataFrame([tuple(r) for r in sdf.collect()], columns=sdf.columns), digits)
+    out = [tuple(_norm(x, digits) for x in r) for r in sdf.collect()]
+    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in r))
 
 
 def assert_same(sdf, sql: str, tables_dir: str, digits: int = 6) -> None:
