@@ -25,19 +25,36 @@ def squared_distance(cols: Sequence[str | Column], centre: Sequence[float | Colu
     return total
 
 
-def nearest_centre(cols: Sequence[str | Column], centres: Sequence[Sequence[float]]) -> Column:
+def double_literal(v: float) -> str:
+    """A SQL double literal that parses back to exactly ``v``."""
+    v = float(v)
+    if v != v:
+        return "CAST('NaN' AS DOUBLE)"
+    if v in (float("inf"), float("-inf")):
+        return f"CAST('{'-' if v < 0 else ''}Infinity' AS DOUBLE)"
+    return f"({v!r}D)"
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def nearest_centre(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     """Struct (dist2, cluster) of the nearest centre; the lowest index wins ties.
 
     ``least`` over structs compares the distance first and the index second,
-    so equal distances resolve to the smaller cluster number.
+    so equal distances resolve to the smaller cluster number. The expression
+    is generated as SQL text and parsed once, which keeps building it cheap
+    for many centres and dimensions.
     """
-    candidates = [
-        F.struct(squared_distance(cols, centre).alias("dist2"), F.lit(i).alias("cluster"))
-        for i, centre in enumerate(centres)
-    ]
+    names = [_quote(c) for c in cols]
+    candidates = []
+    for i, centre in enumerate(centres):
+        terms = [f"({x} - {double_literal(v)}) * ({x} - {double_literal(v)})" for x, v in zip(names, centre)]
+        candidates.append(f"named_struct('dist2', {' + '.join(terms)}, 'cluster', {i})")
     if len(candidates) == 1:
-        return candidates[0]
-    return F.least(*candidates)
+        return F.expr(candidates[0])
+    return F.expr("least(" + ", ".join(candidates) + ")")
 
 
 def array_columns(array_col: str, width: int, prefix: str = "x") -> list[Column]:

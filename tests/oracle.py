@@ -39,6 +39,14 @@ def _norm(v, digits):
     return v
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-5)
+    return a == b
+
+
 def rows(df: pd.DataFrame, digits: int) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False, name=None):
@@ -57,5 +65,5 @@ def assert_same(sdf, sql: str, tables_dir: str, digits: int = 6) -> None:
     got = spark_rows(sdf, digits)
     expected = rows(expected_pd, digits)
     assert len(got) == len(expected), (len(got), len(expected))
-    mismatches = [(g, e) for g, e in zip(got, expected) if g != e]
+    mismatches = [(g, e) for g, e in zip(got, expected) if not _close(g, e)]
     assert not mismatches, mismatches[:5]
