@@ -34,7 +34,7 @@ def cluster_sums(assigned: DataFrame, features: Sequence[str], cluster: str = "c
 
 
 def scale_by_stddev(df: DataFrame, features: Sequence[str], keep: Sequence[str] = (),
-                    stats_from: DataFrame | None = None) -> DataFrame:
+                    stats_from: DataFrame | None = None, rename: dict[str, str] | None = None) -> DataFrame:
     """Divide each feature by its sample standard deviation without centring.
 
     The deviations come from ``stats_from`` (default: ``df`` itself) in one
@@ -43,12 +43,14 @@ def scale_by_stddev(df: DataFrame, features: Sequence[str], keep: Sequence[str]
     src = stats_from if stats_from is not None else df
     sds = src.agg(*[F.stddev_samp(c).alias(c) for c in features]).first()
     out = []
+    names = rename or {}
     for c in features:
         sd = sds[c]
+        name = names.get(c, c)
         if sd is None or sd != sd or sd == 0.0:
-            out.append(F.lit(0.0).alias(c))
+            out.append(F.lit(0.0).alias(name))
         else:
-            out.append((F.col(c) / F.lit(float(sd))).alias(c))
+            out.append((F.col(c) / F.lit(float(sd))).alias(name))
     return df.select(*keep, *out)
 
 
@@ -211,6 +213,13 @@ def k_sweep(spaces: dict[str, DataFrame], features: Sequence[str], ks: Sequence[
             d.unpersist()
     spark = next(iter(spaces.values())).sparkSession
     runs = spark.createDataFrame(results, "space string, k int, restart int, cost double, silhouette double")
+    return sweep_summary(runs)
+
+
+def sweep_summary(runs: DataFrame) -> DataFrame:
+    """Per (space, k): mean cost and mean silhouette over the runs, and
+    ``is_best`` on the k with the largest mean silhouette (ties to the
+    smaller k) in each space."""
     per = runs.groupBy("space", "k").agg(F.avg("cost").alias("mean_cost"),
                                          F.avg("silhouette").alias("mean_silhouette"))
     w = Window.partitionBy("space").orderBy(F.col("mean_silhouette").desc_nulls_last(), F.col("k").asc())
