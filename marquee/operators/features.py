@@ -52,7 +52,9 @@ def fit_category_indexer(index_table: DataFrame, cols: Sequence[str],
 
 
 def indexer_labels(indexer: StringIndexerModel) -> list[list[str]]:
-    return [list(lbls) for lbls in indexer.labelsArray]
+    """Each column's codes in index order (MLlib pads shorter columns with
+    nulls; nulls are never codes)."""
+    return [[v for v in lbls if v is not None] for lbls in indexer.labelsArray]
 
 
 def encodable_flag(indexer: StringIndexerModel, cols: Sequence[str]):
