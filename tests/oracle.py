@@ -34,7 +34,11 @@ def _norm(v, digits):
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         import datetime as _dt
         return v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, int) and not isinstance(v, bool):
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return float(v)
+    if type(v).__name__ == "Decimal":
         return float(v)
     return v
 
@@ -59,11 +63,19 @@ def spark_rows(sdf, digits: int = 6) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in r))
 
 
+def duck_rows(sql: str, tables_dir: str, digits: int = 6) -> tuple[list[str], list[tuple]]:
+    """Column names and normalised rows; fetched as Python values so that
+    NULL and NaN stay distinct."""
+    cur = duck(tables_dir).execute(sql)
+    names = [d[0] for d in cur.description]
+    out = [tuple(_norm(x, digits) for x in r) for r in cur.fetchall()]
+    return names, sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in r))
+
+
 def assert_same(sdf, sql: str, tables_dir: str, digits: int = 6) -> None:
-    expected_pd = duck(tables_dir).execute(sql).df()
-    assert list(sdf.columns) == list(expected_pd.columns), (sdf.columns, list(expected_pd.columns))
+    names, expected = duck_rows(sql, tables_dir, digits)
+    assert list(sdf.columns) == names, (sdf.columns, names)
     got = spark_rows(sdf, digits)
-    expected = rows(expected_pd, digits)
     assert len(got) == len(expected), (len(got), len(expected))
     mismatches = [(g, e) for g, e in zip(got, expected) if not _close(g, e)]
     assert not mismatches, mismatches[:5]
