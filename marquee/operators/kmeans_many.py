@@ -38,12 +38,17 @@ def _mix(x: np.ndarray) -> np.ndarray:
         return x ^ (x >> np.uint64(31))
 
 
-def keyed_uniforms(ids: np.ndarray, seed: int, step: int) -> np.ndarray:
-    """Uniforms in (0, 1) from (seed, step, id), identical on every layout."""
+def keyed_uniforms(ids: np.ndarray, seed, step: int) -> np.ndarray:
+    """Uniforms in (0, 1) from (seed, step, id), identical on every layout.
+
+    With an array of seeds the result is (len(ids), len(seeds)).
+    """
+    seeds = np.atleast_1d(np.asarray(seed, dtype=np.int64)) & 0xFFFFFFFF
     with np.errstate(over="ignore"):
-        base = _mix(np.uint64(seed & 0xFFFFFFFF) * np.uint64(0x100000001B3) + np.uint64(step))
-        x = _mix(ids.astype(np.int64).view(np.uint64) ^ base)
-    return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+        base = _mix(seeds.astype(np.uint64) * np.uint64(0x100000001B3) + np.uint64(step))
+        x = _mix(ids.astype(np.int64).view(np.uint64)[:, None] ^ base[None, :])
+    u = ((x >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+    return u[:, 0] if np.ndim(seed) == 0 else u
 
 
 @dataclass
@@ -74,6 +79,51 @@ def _batches(iterator, spaces: dict[str, list[str]], id_col: str):
                {s: pdf[cols].to_numpy(dtype=np.float64) for s, cols in spaces.items()})
 
 
+def _padded(centre_sets: list[np.ndarray], dims: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stack per-fit centre sets (k_i x d) into (F, K, d) with K = max k_i;
+    the padding slots get an infinite squared norm so they are never
+    nearest."""
+    k_max = max(len(c) for c in centre_sets)
+    cp = np.zeros((len(centre_sets), k_max, dims))
+    sq = np.full((len(centre_sets), k_max), np.inf)
+    for i, c in enumerate(centre_sets):
+        c = np.asarray(c, dtype=float).reshape(-1, dims)
+        cp[i, :len(c)] = c
+        sq[i, :len(c)] = (c * c).sum(axis=1)
+    return cp, sq
+
+
+def _chunks(n: int, width: int, budget: int = 4_000_000):
+    step = max(1, budget // max(width, 1))
+    for start in range(0, n, step):
+        yield slice(start, min(n, start + step))
+
+
+def _nearest_all(x: np.ndarray, cp: np.ndarray, sq: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every row and fit: the nearest centre (lowest index on ties) and
+    its squared distance, via |x|^2 - 2 x.c + |c|^2 with one matrix product
+    per chunk of rows for all fits together."""
+    f, k, d = cp.shape
+    flat = cp.reshape(f * k, d).T
+    near = np.empty((len(x), f), dtype=np.int64)
+    dmin = np.empty((len(x), f))
+    for sl in _chunks(len(x), f * k):
+        xs = x[sl]
+        dist = (xs * xs).sum(axis=1)[:, None] - 2.0 * (xs @ flat) + sq.reshape(-1)[None, :]
+        dist = dist.reshape(len(xs), f, k)
+        idx = dist.argmin(axis=2)
+        near[sl] = idx
+        dmin[sl] = np.maximum(np.take_along_axis(dist, idx[..., None], axis=2)[..., 0], 0.0)
+    return near, dmin
+
+
+def _by_space(fits: dict[int, Fit]) -> dict[str, list[int]]:
+    groups: dict[str, list[int]] = {}
+    for i, f in fits.items():
+        groups.setdefault(f.space, []).append(i)
+    return groups
+
+
 def _seed_pass(data: DataFrame, spaces, id_col, fits: list[Fit], step: int) -> dict[int, list[float]]:
     """One D^2-sampling pass: for every fit still short of k centres, draw
     the next centre with probability proportional to the squared distance
@@ -82,22 +132,32 @@ def _seed_pass(data: DataFrame, spaces, id_col, fits: list[Fit], step: int) -> d
     todo = {i: f for i, f in enumerate(fits) if len(f.centres) == step and step < f.k}
     if not todo:
         return {}
-    payload = {i: (f.space, f.seed, np.array(f.centres)) for i, f in todo.items()}
+    groups = _by_space(todo)
+    packed = {}
+    for space, members in groups.items():
+        dims = len(spaces[space])
+        cps = _padded([np.array(todo[i].centres) for i in members], dims) if step > 0 else None
+        packed[space] = (members, [todo[i].seed for i in members], cps)
     width = max(len(c) for c in spaces.values())
 
     def race(iterator):
         best: dict[int, tuple[float, int, np.ndarray]] = {}
         for ids, xs in _batches(iterator, spaces, id_col):
-            for i, (space, seed, centres) in payload.items():
+            for space, (members, seeds, cps) in packed.items():
                 x = xs[space]
-                w = np.ones(len(ids)) if step == 0 else _dist2(x, centres).min(axis=1)
-                u = keyed_uniforms(ids, seed, step)
+                if cps is None:
+                    w = np.ones((len(ids), len(members)))
+                else:
+                    _, w = _nearest_all(x, *cps)
+                u = keyed_uniforms(ids, np.array(seeds), step)
                 with np.errstate(divide="ignore"):
-                    key = np.where(w > 0, -np.log(u) / w, np.inf)
-                j = int(np.argmin(key))
-                cand = (float(key[j]), int(ids[j]), x[j])
-                if i not in best or (cand[0], cand[1]) < (best[i][0], best[i][1]):
-                    best[i] = cand
+                    key = np.where(w > 0, -np.log(u) / np.where(w > 0, w, 1.0), np.inf)
+                rows_best = key.argmin(axis=0)
+                for col, i in enumerate(members):
+                    j = int(rows_best[col])
+                    cand = (float(key[j, col]), int(ids[j]), x[j])
+                    if i not in best or (cand[0], cand[1]) < (best[i][0], best[i][1]):
+                        best[i] = cand
         rows = [(i, k, rid, *list(p) + [0.0] * (width - len(p))) for i, (k, rid, p) in best.items()]
         yield pd.DataFrame(rows, columns=["fit", "key", "rid"] + [f"p{j}" for j in range(width)])
 
@@ -112,75 +172,95 @@ def _seed_pass(data: DataFrame, spaces, id_col, fits: list[Fit], step: int) -> d
     return out
 
 
-def _lloyd_pass(data: DataFrame, spaces, id_col, fits: dict[int, Fit], with_silhouette_stats: bool = False):
+def _lloyd_pass(data: DataFrame, spaces, id_col, fits: dict[int, Fit]):
     """Per (fit, cluster): count, coordinate sums, sum of squared norms and
     the cost of the current assignment, from one scan of the rows."""
-    payload = {i: (f.space, np.array(f.centres)) for i, f in fits.items()}
+    groups = _by_space(fits)
+    packed = {space: (members, _padded([np.array(fits[i].centres) for i in members], len(spaces[space])))
+              for space, members in groups.items()}
     width = max(len(c) for c in spaces.values())
 
     def partials(iterator):
-        acc: dict[tuple[int, int], np.ndarray] = {}
+        acc: dict[str, np.ndarray] = {}
         for _, xs in _batches(iterator, spaces, id_col):
-            for i, (space, centres) in payload.items():
+            for space, (members, (cp, sq)) in packed.items():
                 x = xs[space]
-                d = _dist2(x, centres)
-                near = d.argmin(axis=1)
-                dmin = d[np.arange(len(near)), near]
-                k = centres.shape[0]
-                block = np.zeros((k, width + 3))
-                block[:, 0] = np.bincount(near, minlength=k)
-                for j in range(x.shape[1]):
-                    block[:, 1 + j] = np.bincount(near, weights=x[:, j], minlength=k)
-                block[:, width + 1] = np.bincount(near, weights=(x * x).sum(axis=1), minlength=k)
-                block[:, width + 2] = np.bincount(near, weights=dmin, minlength=k)
-                for c in np.nonzero(block[:, 0])[0]:
-                    key = (i, int(c))
-                    acc[key] = acc[key] + block[c] if key in acc else block[c].copy()
-        rows = [(i, c, *v.tolist()) for (i, c), v in acc.items()]
+                f, k, d = cp.shape
+                near, dmin = _nearest_all(x, cp, sq)
+                gid = (near + (np.arange(f) * k)[None, :]).ravel()
+                block = np.zeros((f * k, width + 3))
+                block[:, 0] = np.bincount(gid, minlength=f * k)
+                for j in range(d):
+                    block[:, 1 + j] = np.bincount(gid, weights=np.repeat(x[:, j], f), minlength=f * k)
+                block[:, width + 1] = np.bincount(gid, weights=np.repeat((x * x).sum(axis=1), f), minlength=f * k)
+                block[:, width + 2] = np.bincount(gid, weights=dmin.ravel(), minlength=f * k)
+                acc[space] = acc[space] + block if space in acc else block
+        rows = []
+        for space, block in acc.items():
+            members, (cp, _) = packed[space]
+            k = cp.shape[1]
+            for g in np.nonzero(block[:, 0])[0]:
+                rows.append((members[g // k], int(g % k), *block[g].tolist()))
         yield pd.DataFrame(rows, columns=["fit", "cluster", "n"] + [f"s{j}" for j in range(width)] + ["q", "cost"])
 
     cols = ["n"] + [f"s{j}" for j in range(width)] + ["q", "cost"]
     schema = "fit int, cluster int, " + ", ".join(f"{c} double" for c in cols)
     sums = data.mapInPandas(partials, schema).groupBy("fit", "cluster").agg(*[F.sum(c).alias(c) for c in cols])
     out: dict[int, dict[int, dict]] = {}
-    for r in sums.collect():
-        dims = len(spaces[fits[r["fit"]].space])
-        out.setdefault(r["fit"], {})[r["cluster"]] = {
-            "n": int(r["n"]), "s": np.array([r[f"s{j}"] for j in range(dims)]), "q": r["q"], "cost": r["cost"]}
+    table = sums.toPandas()
+    svals = table[[f"s{j}" for j in range(width)]].to_numpy()
+    for row, fit, cluster, n, q, cost in zip(range(len(table)), table["fit"], table["cluster"], table["n"],
+                                             table["q"], table["cost"]):
+        dims = len(spaces[fits[int(fit)].space])
+        out.setdefault(int(fit), {})[int(cluster)] = {
+            "n": int(n), "s": svals[row, :dims].copy(), "q": float(q), "cost": float(cost)}
     return out
 
 
 def _silhouette_pass(data: DataFrame, spaces, id_col, fits: dict[int, Fit], stats) -> dict[int, float]:
     """Sum of per-row silhouettes per fit, under squared Euclidean distance,
     from the fit's cluster sums (exact; no pairwise distances)."""
-    payload = {}
-    for i, f in fits.items():
-        st = stats.get(i, {})
-        ids = sorted(st)
-        if len(ids) < 2:
-            continue
-        payload[i] = (f.space, np.array(f.centres), np.array(ids),
-                      np.array([st[c]["n"] for c in ids], dtype=float),
-                      np.array([st[c]["s"] for c in ids]), np.array([st[c]["q"] for c in ids]))
+    usable = {i: f for i, f in fits.items() if len(stats.get(i, {})) >= 2}
+    groups = _by_space(usable)
+    packed = {}
+    for space, members in groups.items():
+        dims = len(spaces[space])
+        k_max = max(usable[i].k for i in members)
+        cp, sq = _padded([np.array(usable[i].centres) for i in members], dims)
+        n = np.zeros((len(members), k_max))
+        ssum = np.zeros((len(members), k_max, dims))
+        q = np.zeros((len(members), k_max))
+        for m, i in enumerate(members):
+            for c, st in stats[i].items():
+                n[m, c], ssum[m, c], q[m, c] = st["n"], st["s"], st["q"]
+        packed[space] = (members, cp, sq, n, ssum, q)
 
     def partials(iterator):
-        acc = {i: 0.0 for i in payload}
+        acc: dict[int, float] = {}
         for _, xs in _batches(iterator, spaces, id_col):
-            for i, (space, centres, ids, n, s, q) in payload.items():
+            for space, (members, cp, sq, n, ssum, q) in packed.items():
                 x = xs[space]
-                near = _dist2(x, centres).argmin(axis=1)
-                pos = np.searchsorted(ids, near)
-                total = n[None, :] * (x * x).sum(axis=1)[:, None] - 2.0 * x @ s.T + q[None, :]
-                total = np.maximum(total, 0.0)
-                rows = np.arange(len(near))
-                own_n = n[pos]
-                a = total[rows, pos] / np.maximum(own_n - 1.0, 1.0)
-                mean_other = total / n[None, :]
-                mean_other[rows, pos] = np.inf
-                b = mean_other.min(axis=1)
-                top = np.maximum(a, b)
-                sil = np.where(own_n <= 1, 0.0, np.where(top > 0, (b - a) / np.where(top > 0, top, 1.0), 0.0))
-                acc[i] += float(sil.sum())
+                f, k, d = cp.shape
+                near, _ = _nearest_all(x, cp, sq)
+                flat = ssum.reshape(f * k, d).T
+                for sl in _chunks(len(x), f * k):
+                    xs_ = x[sl]
+                    nr = near[sl]
+                    total = (n.reshape(-1)[None, :] * (xs_ * xs_).sum(axis=1)[:, None]
+                             - 2.0 * (xs_ @ flat) + q.reshape(-1)[None, :]).reshape(len(xs_), f, k)
+                    total = np.maximum(total, 0.0)
+                    own_n = np.take_along_axis(np.broadcast_to(n, (len(xs_), f, k)), nr[..., None], 2)[..., 0]
+                    own_total = np.take_along_axis(total, nr[..., None], 2)[..., 0]
+                    a = own_total / np.maximum(own_n - 1.0, 1.0)
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        mean_other = np.where(n[None, :, :] > 0, total / np.where(n > 0, n, 1.0)[None], np.inf)
+                    np.put_along_axis(mean_other, nr[..., None], np.inf, axis=2)
+                    b = mean_other.min(axis=2)
+                    top = np.maximum(a, b)
+                    sil = np.where(own_n <= 1, 0.0, np.where(top > 0, (b - a) / np.where(top > 0, top, 1.0), 0.0))
+                    sums = sil.sum(axis=0)
+                    for m, i in enumerate(members):
+                        acc[i] = acc.get(i, 0.0) + float(sums[m])
         yield pd.DataFrame(list(acc.items()), columns=["fit", "total"])
 
     sums = data.mapInPandas(partials, "fit int, total double").groupBy("fit").agg(F.sum("total").alias("total"))
@@ -191,7 +271,8 @@ def fit_many(data: DataFrame, spaces: dict[str, list[str]], id_col: str, fits: l
              max_iter: int = 20, tol: float = 1e-4, silhouette: bool = True) -> list[dict]:
     """Run every fit to completion; returns per fit its centres, cost, and
     (optionally) mean silhouette over the rows. ``data`` should be
-    persisted by the caller: every round scans it once."""
+    persisted by the caller: every round scans it once. All fits of one
+    feature space share one matrix product per chunk of rows."""
     for step in range(max(f.k for f in fits)):
         for i, p in _seed_pass(data, spaces, id_col, fits, step).items():
             fits[i].centres.append(p)

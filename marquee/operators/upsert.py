@@ -37,10 +37,17 @@ def bucket_of(key: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
-def write_bucketed_table(df: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
-    """Create a table partitioned by a hash bucket of the key."""
+def write_bucketed_table(df: DataFrame, path: str, key: Sequence[str], buckets: int,
+                         max_rows_per_file: int = 5_000_000) -> None:
+    """Create a table partitioned by a hash bucket of the key.
+
+    Rows are not shuffled into one task per bucket: every task writes its
+    share of each bucket, so writing stays as parallel as the input and
+    file sizes are capped by ``max_rows_per_file``.
+    """
     (df.withColumn(BUCKET, bucket_of(key, buckets))
-       .repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(path))
+       .write.mode("errorifexists").option("maxRecordsPerFile", max_rows_per_file)
+       .partitionBy(BUCKET).parquet(path))
 
 
 def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: Sequence[str],
@@ -49,7 +56,9 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: Sequ
 
     Reads only the touched buckets, stages the merged buckets under the
     shared folder (so the table is never read and overwritten by the same
-    job), then overwrites exactly those partitions.
+    job), then overwrites exactly those partitions. The cost is that of
+    rewriting the touched buckets (copy on write): choose more buckets for
+    larger tables.
     """
     staged_batch = batch.select(*key, *order, *values).withColumn(BUCKET, bucket_of(key, buckets))
     touched = [r[BUCKET] for r in staged_batch.select(BUCKET).distinct().collect()]
@@ -59,8 +68,8 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: Sequ
     merged = latest_per_key(current.drop(BUCKET), staged_batch.drop(BUCKET), key, order, values)
     staging = fresh_output_dir(spark, "merge_staging")
     (merged.withColumn(BUCKET, bucket_of(key, buckets))
-     .repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(staging))
-    (spark.read.parquet(staging).repartition(BUCKET).write.mode("overwrite")
+     .write.mode("errorifexists").partitionBy(BUCKET).parquet(staging))
+    (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
 

@@ -43,6 +43,18 @@ def quarantine_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rating_files.quarantined(rating_files.classify_lines(lines))
 
 
+def rating_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: lines read, skipped, valid and rejected."""
+    lines = read_table(spark, tables_dir, "rating_lines")
+    return rating_files.file_counts(rating_files.classify_lines(lines))
+
+
+def catalog_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog update lines that cannot be parsed, with file and line."""
+    _, rejected = catalog_updates(read_table(spark, tables_dir, "movie_lines"))
+    return rejected
+
+
 def upsert_ratings_frame(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Latest rating per (user, movie) over the table (null ratings
     ignored) and the batch; the batch wins ties on rated_at."""
@@ -133,3 +145,29 @@ SELECT CAST(u AS BIGINT) AS user_id, CAST(m AS BIGINT) AS movie_id,
        make_timestamp(CAST(t AS BIGINT) * 1000000) AS rated_at
 FROM h WHERE reason IS NULL GROUP BY 1, 2, 4
 """
+
+RATING_FILE_COUNTS_SQL = r"""
+WITH c1 AS (SELECT file_name, line_no, line,
+                   CASE WHEN ends_with(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS l1
+            FROM rating_lines),
+c2 AS (SELECT *, CASE WHEN starts_with(l1, chr(65279)) THEN l1[2:] ELSE l1 END AS l FROM c1),
+k AS (SELECT file_name, l = 'userId,movieId,rating,timestamp' OR trim(l, ' ') = '' AS skipped FROM c2),
+q AS (""" + QUARANTINE_RATING_LINES_SQL + """)
+SELECT k.file_name, count(*) AS lines_read, count(*) FILTER (WHERE skipped) AS lines_skipped,
+       count(*) - count(*) FILTER (WHERE skipped) - coalesce(max(q.n), 0) AS lines_valid,
+       coalesce(max(q.n), 0) AS lines_rejected
+FROM k LEFT JOIN (SELECT file_name, count(*) AS n FROM q GROUP BY 1) q USING (file_name)
+GROUP BY k.file_name
+"""
+
+_FIELD_SQL = '("(?:[^"]|"")*"|[^",]*)'
+_RECORD_SQL = f"{_FIELD_SQL},{_FIELD_SQL},{_FIELD_SQL}"
+
+CATALOG_REJECTED_LINES_SQL = f"""
+WITH l AS (SELECT file_name, line_no, line, regexp_extract(line, '^{_RECORD_SQL}$', 1) AS f1,
+                  regexp_full_match(line, '{_RECORD_SQL}') AS ok
+           FROM movie_lines WHERE line <> 'movieId,title,genres' AND line <> ''),
+v AS (SELECT *, CASE WHEN starts_with(f1, '"') THEN replace(f1[2:length(f1) - 1], '""', '"') ELSE f1 END AS v1 FROM l)
+SELECT file_name, line_no, line FROM v
+WHERE NOT ok OR NOT regexp_full_match(v1, '[0-9]+') OR TRY_CAST(v1 AS BIGINT) IS NULL
+"""

@@ -46,6 +46,13 @@ def _both_spaces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering.scale_by_stddev(rows, FEATURES, keep=[KEY, *FEATURES], rename=dict(zip(FEATURES, SCALED)))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give every core a share of a small input; larger inputs keep their
+    partitioning (the fits scan the rows once per round)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def best_raw_fit(data: DataFrame, k: int = 5, restarts: int = RESTARTS, seed: int = SEED) -> dict:
     """The lowest-cost of ``restarts`` seeded k-means fits on raw features."""
     fits = [Fit("raw", k, seed + r) for r in range(restarts)]
@@ -56,7 +63,7 @@ def best_raw_fit(data: DataFrame, k: int = 5, restarts: int = RESTARTS, seed: in
 def cluster_fit_predict(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Each complete measurement's cluster 0..k-1 and squared distance to
     its centre, from the best of ten seeded k-means fits."""
-    data = complete_measurements(spark, tables_dir).persist()
+    data = spread(complete_measurements(spark, tables_dir)).persist()
     try:
         best = best_raw_fit(data, k)
     finally:
@@ -66,7 +73,7 @@ def cluster_fit_predict(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
 
 
 def _sweep(spark: SparkSession, tables_dir: str, ks=range(2, 27), restarts: int = RESTARTS) -> DataFrame:
-    data = _both_spaces(spark, tables_dir).persist()
+    data = spread(_both_spaces(spark, tables_dir)).persist()
     try:
         fits = [Fit(space, k, SEED + 1000 * k + r) for space in ("raw", "scaled") for k in ks for r in range(restarts)]
         results = fit_many(data, {"raw": FEATURES, "scaled": SCALED}, KEY, fits)
