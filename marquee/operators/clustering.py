@@ -9,7 +9,6 @@ one linear pass instead of an all-pairs join.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -146,76 +145,6 @@ def assign_to_centres(df: DataFrame, features: Sequence[str], centres, keep: Seq
         *keep, F.col("_nc.cluster").cast("int").alias("prediction"), F.col("_nc.dist2").alias("dist2"))
 
 
-def best_of_restarts(df: DataFrame, features: Sequence[str], k: int, seeds: Sequence[int],
-                     max_iter: int = 20, tol: float = 1e-4, parallelism: int = 4):
-    """Fit once per seed (concurrently) and keep the lowest training cost."""
-    data = _assemble(df, features).select("features").persist()
-    try:
-        def one(seed):
-            km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
-                        predictionCol="prediction", initMode="k-means||")
-            m = km.fit(data)
-            return m.summary.trainingCost, seed, m
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(seeds)))) as pool:
-            fits = list(pool.map(one, seeds))
-    finally:
-        data.unpersist()
-    return min(fits, key=lambda t: (t[0], t[1]))[2]
-
-
-def cluster_fit_predict(df: DataFrame, id_col: str, features: Sequence[str], k: int = 5,
-                        seed: int = 12345, restarts: int = 4, max_iter: int = 20,
-                        tol: float = 1e-4) -> DataFrame:
-    """(id, prediction, dist2) for every row with all features present.
-
-    k-means with k-means|| initialisation, at most ``max_iter`` rounds and
-    tolerance ``tol``; the lowest-cost of ``restarts`` seeded fits is kept.
-    Assignment uses the fitted centres with an explicit nearest-centre
-    expression, so each row's reported centre is its nearest.
-    """
-    model = best_of_restarts(df, features, k, [seed + 1000 * r for r in range(restarts)], max_iter, tol)
-    return assign_to_centres(df, features, model.clusterCenters(), [id_col])
-
-
-def k_sweep(spaces: dict[str, DataFrame], features: Sequence[str], ks: Sequence[int] = range(2, 27),
-            restarts: int = 10, seed: int = 12345, max_iter: int = 20, tol: float = 1e-4,
-            parallelism: int = 8) -> DataFrame:
-    """Mean cost and mean silhouette per (space, k) over seeded restarts.
-
-    Each fit is an ordinary distributed MLlib job; fits run concurrently from
-    a thread pool over cached feature vectors. The silhouette of each fit is
-    computed from cluster sums of its assignment (exact, one pass).
-    """
-    from pyspark.ml.evaluation import ClusteringEvaluator
-
-    results = []
-    cached = {name: _assemble(df, features).select("features").persist() for name, df in spaces.items()}
-    try:
-        def one(task):
-            name, k, r = task
-            data = cached[name]
-            km = KMeans(k=k, seed=seed + 7919 * r + 104729 * k, maxIter=max_iter, tol=tol,
-                        featuresCol="features", predictionCol="prediction", initMode="k-means||")
-            m = km.fit(data)
-            cost = m.summary.trainingCost
-            pred = m.summary.predictions
-            if m.summary.k < 2 or len(set(m.summary.clusterSizes) - {0}) < 2:
-                sil = None
-            else:
-                sil = ClusteringEvaluator(distanceMeasure="squaredEuclidean", featuresCol="features",
-                                          predictionCol="prediction").evaluate(pred)
-            return name, k, r, float(cost), sil
-        tasks = [(name, k, r) for name in spaces for k in ks for r in range(restarts)]
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(pool.map(one, tasks))
-    finally:
-        for d in cached.values():
-            d.unpersist()
-    spark = next(iter(spaces.values())).sparkSession
-    runs = spark.createDataFrame(results, "space string, k int, restart int, cost double, silhouette double")
-    return sweep_summary(runs)
-
-
 def sweep_summary(runs: DataFrame) -> DataFrame:
     """Per (space, k): mean cost and mean silhouette over the runs, and
     ``is_best`` on the k with the largest mean silhouette (ties to the

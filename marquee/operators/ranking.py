@@ -7,15 +7,16 @@ non-null ratings per item):
 - ``damped``:     s / (n + 1), as if every item had one extra zero rating
 - ``popularity``: (s / n) * ln(n + 1), rewarding both quality and volume
 
-Top-k uses ``orderBy(...).limit(k)``, which Spark plans as a per-partition
-top-k followed by a single merge of k rows per partition; no global sort.
+Top-k per metric uses a rank filter over a window partitioned by metric,
+which Spark plans with a per-task group limit before the shuffle: at most k
+rows per metric and task are exchanged, and no global sort happens.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 METRICS = ("mean", "damped", "popularity")
@@ -51,23 +52,16 @@ def top_items(stats: DataFrame, metrics: Sequence[str] = METRICS, k: int = 10) -
     """The k best items per metric: (metric, rank, movie_id, n, score).
 
     ``stats`` is the output of :func:`item_rating_stats`. Ties go to the
-    smaller id. Each metric is a separate top-k over the same aggregate, and
-    Spark reuses the aggregate's shuffle across the union.
+    smaller id. The aggregate is computed once; each item row fans out into
+    one row per metric, and the rank filter lets Spark keep only k rows per
+    metric in each task before the shuffle.
     """
-    parts = []
-    for metric in metrics:
-        scored = stats.select(F.lit(metric).alias("metric"), "movie_id", "n",
-                              score_expr(metric).alias("score"))
-        top = scored.orderBy(F.col("score").desc(), F.col("movie_id").asc()).limit(k)
-        parts.append(top)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    # k rows per metric: ranking them is a tiny window over an already-limited set.
-    from pyspark.sql import Window
+    rows = F.array(*[F.struct(F.lit(m).alias("metric"), score_expr(m).alias("score")) for m in metrics])
+    scored = stats.select("movie_id", "n", F.explode(rows).alias("m")).select(
+        "m.metric", "movie_id", "n", "m.score")
     w = Window.partitionBy("metric").orderBy(F.col("score").desc(), F.col("movie_id").asc())
-    return out.select("metric", F.row_number().over(w).cast("int").alias("rank"),
-                      "movie_id", "n", "score")
+    return (scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+            .select("metric", "rank", "movie_id", "n", "score"))
 
 
 def ranked_titles(top: DataFrame, items: DataFrame) -> DataFrame:

@@ -102,3 +102,17 @@ def test_scaled_columns_have_unit_deviation(spark, sf0001):
 def test_letters(spark):
     df = spark.createDataFrame([(1, 0), (2, 4)], "id long, prediction int")
     assert [r.letter for r in clustering.cluster_letters(df, "id").orderBy("id").collect()] == ["a", "e"]
+
+
+def test_mllib_fit_and_assignment(spark):
+    rng = np.random.default_rng(9)
+    means = np.array([[0, 0], [30, 0], [0, 30]])
+    x = np.vstack([rng.normal(m, 1.0, (40, 2)) for m in means])
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "id long, a double, b double")
+    model = clustering.fit_kmeans(df, ["a", "b"], 3, seed=3)
+    centres = model.clusterCenters()
+    assert sorted(map(tuple, np.round(centres).astype(int).tolist())) == sorted(map(tuple, means.tolist()))
+    rows = clustering.assign_to_centres(df, ["a", "b"], centres, ["id"]).collect()
+    for r in rows:
+        d = ((np.array(centres) - x[r.id]) ** 2).sum(axis=1)
+        assert r.prediction == int(d.argmin()) and math.isclose(r.dist2, d.min(), rel_tol=1e-9)

@@ -17,9 +17,17 @@ def test_no_python_udf_in_relational_queries(spark, sf0001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_top_k_is_not_a_global_sort(spark, sf0001):
+def test_top_k_limits_before_the_shuffle(spark, sf0001):
     plan = _plan(ratings.top_items(spark, sf0001))
-    assert "TakeOrderedAndProject" in plan
+    below_exchange = plan.split("Exchange hashpartitioning(metric")[-1]
+    assert "WindowGroupLimit" in below_exchange and "Partial" in below_exchange
+    plan = _plan(ratings.movie_top_partners(spark, sf0001))
+    assert "WindowGroupLimit" in plan
+
+
+def test_seed_pick_is_a_top_k(spark, sf0001):
+    from marquee.plans import points
+    assert "TakeOrderedAndProject" in _plan(points.random_k_rows(spark, sf0001))
 
 
 def test_nearest_centre_needs_no_shuffle(spark, sf0001):
