@@ -40,6 +40,15 @@ def score(model, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         *keep, "prediction", vector_to_array("probability")[1].alias("probability"))
 
 
+def auc(scored: DataFrame, score_col: str = "probability", label: str = "label") -> float:
+    """Exact area under the ROC curve (tied scores diagonal) from MLlib's
+    evaluator with binning switched off. ``score_col`` may be a probability
+    vector (class 1 is used) or a numeric column."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score_col, labelCol=label,
+                                              metricName="areaUnderROC", numBins=0)
+    return float(evaluator.evaluate(scored))
+
+
 def depth_sweep(train: DataFrame, valid: DataFrame, depths: Sequence[int] = range(2, 11),
                 max_bins: int = 32, seed: int = 12345, beta: float = 0.2,
                 parallelism: int = 4) -> DataFrame:

@@ -178,6 +178,15 @@ def blend_weight_sweep(scored: DataFrame, first: str | Column, second: str | Col
     return wide.select(F.explode(rows).alias("r")).select(F.col("r.weight").cast("int").alias("weight"), "r.rmse")
 
 
+def align_predictions(a: DataFrame, b: DataFrame, id_col: str, label: str = "label",
+                      prediction: str = "prediction") -> DataFrame:
+    """(id, pred_a, pred_b, label): two models' predictions of the same rows
+    side by side, joined on the row id (never matched by position)."""
+    left = a.select(id_col, F.col(prediction).alias("pred_a"), F.col(label).alias("label"))
+    right = b.select(id_col, F.col(prediction).alias("pred_b"))
+    return left.join(right, id_col, "inner").select(id_col, "pred_a", "pred_b", "label")
+
+
 def prediction_profile(scored: DataFrame, id_col: str, features: Sequence[str],
                        prediction: str = "prediction", label: str = "label",
                        partitions: int = 64) -> DataFrame:

@@ -72,3 +72,8 @@ def class_distribution(df: DataFrame, label: Column | str) -> DataFrame:
     return counts.select("label", "n", total.alias("total")).select(
         "label", "n", "total",
         F.round(F.lit(100.0) * F.col("n") / F.col("total"), 2).alias("pct"))
+
+
+def preview_rows(df: DataFrame, order: Sequence[str], n: int = 10) -> DataFrame:
+    """The first n rows in a stated order (a top-n, not a sort)."""
+    return df.orderBy(*order).limit(n)
