@@ -74,6 +74,25 @@ def sigma_outlier_flags(df: DataFrame, cols: Sequence[str], k: float = 5.0,
     return out.select(*(keep or df.columns), *flags.keys())
 
 
+def attach_bounds(df: DataFrame, cols: Sequence[str], k: float = 5.0, by: Sequence[str] = (),
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """Rows with ``lower_<col>`` / ``upper_<col>`` of their group beside
+    them: literals for one global group, a join on the group key otherwise."""
+    keep = list(keep) or df.columns
+    if not by:
+        bounds = fit_global_bounds(df, cols, k)
+        extra = []
+        for c in cols:
+            extra += [F.lit(bounds[c][0]).cast("double").alias(f"lower_{c}"),
+                      F.lit(bounds[c][1]).cast("double").alias(f"upper_{c}")]
+        return df.select(*keep, *extra)
+    wide = sigma_bounds(df, cols, k, by).groupBy(*by).pivot("column_name", list(cols)).agg(
+        F.first("lower").alias("lower"), F.first("upper").alias("upper"))
+    renamed = wide.select(*by, *[F.col(f"{c}_{b}").alias(f"{b}_{c}") for c in cols for b in ("lower", "upper")])
+    return df.join(renamed, list(by), "left").select(
+        *keep, *[f"{b}_{c}" for c in cols for b in ("lower", "upper")])
+
+
 def flag_count(cols: Sequence[str]) -> Column:
     total = F.lit(0)
     for c in cols:

@@ -153,6 +153,23 @@ def tree_decision_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classification.decision_paths(model, new.select(KEY, "features"), KEY, CODES, prep.labels)
 
 
+def classify_unlabeled(spark: SparkSession, tables_dir: str, max_depth: int = 5) -> DataFrame:
+    """New specimens encoded with the training indexes and scored by the
+    depth-5 tree; rows with a null or unseen code are left out."""
+    prep = Prepared(spark, tables_dir)
+    model = classification.fit_tree(prep.train, max_depth, 32, SEED)
+    new, _ = prep.encode(read_table(spark, tables_dir, "specimens_unlabeled"))
+    return model.transform(new).select(KEY, "prediction")
+
+
+def write_predictions_csv(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``id,prediction`` lines for the new specimens (no header) and
+    read them back typed."""
+    out = output_dir or fresh_output_dir(spark, "specimen_predictions")
+    write_id_value_csv(classify_unlabeled(spark, tables_dir), KEY, "prediction", out)
+    return spark.read.schema(f"{KEY} bigint, prediction double").csv(out)
+
+
 def classify_specimens_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune, refit and score new specimens.
 

@@ -171,3 +171,18 @@ v AS (SELECT *, CASE WHEN starts_with(f1, '"') THEN replace(f1[2:length(f1) - 1]
 SELECT file_name, line_no, line FROM v
 WHERE NOT ok OR NOT regexp_full_match(v1, '[0-9]+') OR TRY_CAST(v1 AS BIGINT) IS NULL
 """
+
+
+DROP_HEADER_ROWS_SQL = """
+SELECT file_name, line_no, line FROM rating_lines
+WHERE split_part(line, ',', 1) <> 'userId'
+"""
+
+
+def drop_header_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating lines without the header rows, recognised wherever they occur
+    by the exact first-field token."""
+    from marquee.sources.delimited import drop_header_rows as drop
+    lines = read_table(spark, tables_dir, "rating_lines")
+    first = lines.withColumn("_first", F.split(F.col("line"), ",", 2)[0])
+    return drop(first, "_first", ["userId"]).select("file_name", "line_no", "line")

@@ -72,6 +72,11 @@ def cluster_fit_predict(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
                                         best["centres"], [KEY])
 
 
+def cluster_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each complete measurement's k = 5 cluster named 'a'..'e'."""
+    return clustering.cluster_letters(cluster_fit_predict(spark, tables_dir, 5), KEY)
+
+
 def _sweep(spark: SparkSession, tables_dir: str, ks=range(2, 27), restarts: int = RESTARTS) -> DataFrame:
     data = spread(_both_spaces(spark, tables_dir)).persist()
     try:

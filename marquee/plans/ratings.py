@@ -96,6 +96,14 @@ def movie_top_partners(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return recommend.item_top_partners(recommend.item_pair_counts(_liked(spark, tables_dir)), k)
 
 
+RECOMMEND_ITEMS_SQL = ITEM_BEST_PARTNER_SQL
+
+
+def recommend_items(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
+    """The whole recommendation as one lazy plan, without text outputs."""
+    return recommend.recommend_items(_ratings(spark, tables_dir), threshold)
+
+
 # -- the three-stage recommendation run -------------------------------------
 
 RECOMMEND_MOVIES_JOB_SQL = ITEM_BEST_PARTNER_SQL
@@ -244,3 +252,43 @@ def keyed_tsv_roundtrip(spark: SparkSession, tables_dir: str, output_dir: str |
     kv = read_keyed_lines(spark, out)
     return kv.select(F.col("key").cast("long").alias("user_id"),
                      F.split(F.col("value"), ",").cast("array<bigint>").alias("movie_ids"))
+
+
+# -- integer statistics of rated movie ids -----------------------------------
+
+def _movie_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "movie_ratings").select("movie_id")
+
+
+SUM_OF_CUBES_SQL = "SELECT CAST(sum(CAST(movie_id AS HUGEINT) ^ 3) AS DECIMAL(38, 0)) AS total FROM movie_ratings"
+
+
+def sum_of_cubes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact sum of the cubes of the movie id of every rating row."""
+    from marquee.operators import digits
+    return digits.sum_of_cubes(_movie_ids(spark, tables_dir), "movie_id")
+
+
+LAST_DIGIT_HISTOGRAM_SQL = """
+SELECT CAST((CAST(movie_id AS HUGEINT) * movie_id * movie_id) % 10 AS INTEGER) AS digit, count(*) AS n
+FROM movie_ratings GROUP BY 1
+"""
+
+
+def last_digit_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating rows by the last digit of the cube of their movie id."""
+    from marquee.operators import digits
+    return digits.last_digit_histogram(_movie_ids(spark, tables_dir), "movie_id")
+
+
+DIGIT_HISTOGRAM_SQL = """
+SELECT CAST(d AS INTEGER) AS digit, count(*) AS n FROM (
+  SELECT unnest(string_split(CAST(CAST(movie_id AS HUGEINT) * movie_id * movie_id AS VARCHAR), '')) AS d
+  FROM movie_ratings) WHERE d BETWEEN '0' AND '9' GROUP BY 1
+"""
+
+
+def digit_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each decimal digit across the cubes of rated movie ids."""
+    from marquee.operators import digits
+    return digits.digit_histogram(_movie_ids(spark, tables_dir), "movie_id")

@@ -125,3 +125,37 @@ def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of every pair among c1..c7 and target."""
     complete = prepare.drop_incomplete_rows(_readings(spark, tables_dir), NUMERIC)
     return stats.pair_correlations(complete, NUMERIC)
+
+
+ATTACH_GROUP_BOUNDS_SQL = ("WITH b AS (" + GROUP_SIGMA_BOUNDS_SQL + ")\nSELECT r.reading_id, "
+                           + ", ".join(f"(SELECT lower FROM b WHERE column_name = '{c}') AS lower_{c}, "
+                                       f"(SELECT upper FROM b WHERE column_name = '{c}') AS upper_{c}"
+                                       for c in NUMERIC)
+                           + "\nFROM readings r")
+
+
+def attach_group_bounds(spark: SparkSession, tables_dir: str, k: float = 5.0) -> DataFrame:
+    """Every reading with its columns' five-sigma bounds beside it."""
+    return stats.attach_bounds(_readings(spark, tables_dir), NUMERIC, k, keep=[KEY])
+
+
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT reading_id, [{', '.join(FEATURES)}] AS features FROM readings WHERE {_complete_sql_predicate(FEATURES)}
+"""
+
+
+def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete readings with c1..c7 packed into one feature vector, in
+    order (returned as an array of doubles)."""
+    from pyspark.ml.functions import vector_to_array
+    from marquee.operators import features
+    rows = prepare.drop_incomplete_rows(_readings(spark, tables_dir), FEATURES)
+    return features.assemble(rows, FEATURES).select(KEY, vector_to_array("features").alias("features"))
+
+
+PREVIEW_ROWS_SQL = "SELECT * FROM readings ORDER BY reading_id LIMIT 10"
+
+
+def preview_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The first n readings by id."""
+    return prepare.preview_rows(_readings(spark, tables_dir), [KEY], n)

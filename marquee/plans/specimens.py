@@ -34,3 +34,13 @@ def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and percentage per class of the labelled specimens."""
     df = read_table(spark, tables_dir, "specimens").select("label")
     return prepare.class_distribution(df, F.col("label").try_cast("int"))
+
+
+PROJECT_CAST_RENAME_SQL = "SELECT specimen_id AS id, TRY_CAST(label AS INTEGER) AS label FROM specimens"
+
+
+def project_cast_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Specimens projected to (id, integer label)."""
+    from marquee.sources.delimited import project_cast_rename as pcr
+    df = read_table(spark, tables_dir, "specimens")
+    return pcr(df, {"id": ("specimen_id", "bigint"), "label": ("label", "int")})

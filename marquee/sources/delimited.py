@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marquee.functions.times import utc_from_epoch_seconds
+
 RATINGS_CSV_SCHEMA = "userId string, movieId string, rating string, timestamp string"
 ITEMS_CSV_SCHEMA = "movieId string, title string, genres string"
 
@@ -39,7 +41,7 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     body = drop_header_rows(raw, "userId", ["userId"])
     typed = project_cast_rename(body, {"user_id": ("userId", "bigint"), "movie_id": ("movieId", "bigint"),
                                        "rating": ("rating", "double"), "epoch": ("timestamp", "bigint")})
-    return typed.select("user_id", "movie_id", "rating", F.timestamp_seconds("epoch").alias("rated_at"))
+    return typed.select("user_id", "movie_id", "rating", utc_from_epoch_seconds("epoch").alias("rated_at"))
 
 
 def read_items_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.times import utc_from_epoch_seconds
+
 HEADER = "userId,movieId,rating,timestamp"
 UNSIGNED = r"^[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -59,7 +61,7 @@ def classify_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: s
         F.when(valid, f[0].cast("bigint")).alias("user_id"),
         F.when(valid, f[1].cast("bigint")).alias("movie_id"),
         F.when(valid, rating).alias("rating"),
-        F.when(valid, F.timestamp_seconds(f[3].cast("bigint"))).alias("rated_at"),
+        F.when(valid, utc_from_epoch_seconds(f[3].cast("bigint"))).alias("rated_at"),
     )
 
 

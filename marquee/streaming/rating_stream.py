@@ -102,7 +102,7 @@ def ingested_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir}/quarantine").drop("batch_id")
 
 
-_DELTA_SCHEMA = "movie_id long, dn long, dsum double, rated_at timestamp"
+_DELTA_SCHEMA = "movie_id long, dn long, dsum double, rated_at timestamp_ntz"
 _STATE_SCHEMA = "file_name string, line_no long, rating double"
 
 

@@ -76,7 +76,7 @@ def test_catalog_lines(spark):
 
 
 def _ratings(spark, rows):
-    return spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at timestamp")
+    return spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at timestamp_ntz")
 
 
 def test_upsert_rules_and_idempotence(spark):
