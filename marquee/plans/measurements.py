@@ -26,7 +26,7 @@ def complete_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SCALE_FEATURES_SQL = """
 WITH m AS (SELECT * FROM measurements WHERE """ + " AND ".join(
-    f"{c} IS NOT NULL AND NOT isnan({c})" for c in FEATURES) + """),
+    f"{c} IS NOT NULL AND CAST({c} AS VARCHAR) NOT IN ('nan', '-nan')" for c in FEATURES) + """),
 s AS (SELECT """ + ", ".join(f"stddev_samp({c}) AS sd{c}" for c in FEATURES) + """ FROM m)
 SELECT measurement_id, """ + ", ".join(
     f"CASE WHEN sd{c} IS NULL OR sd{c} = 0 THEN 0.0 ELSE {c} / sd{c} END AS {c}" for c in FEATURES) + """

@@ -19,7 +19,9 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _complete_sql_predicate(cols) -> str:
-    return " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in cols)
+    # NaN is tested through the text form: DuckDB drops "NOT isnan(x)"
+    # filters pushed into Parquet scans whose statistics omit NaN.
+    return " AND ".join(f"{c} IS NOT NULL AND CAST({c} AS VARCHAR) NOT IN ('nan', '-nan')" for c in cols)
 
 
 DROP_INCOMPLETE_ROWS_SQL = f"""
@@ -47,7 +49,7 @@ def sample_rows(spark: SparkSession, tables_dir: str, fraction: float = 0.8, see
 def _bounds_sql(k: float = 5.0) -> str:
     parts = []
     for c in NUMERIC:
-        v = f"CASE WHEN NOT isnan({c}) THEN {c} END"
+        v = f"CASE WHEN CAST({c} AS VARCHAR) NOT IN ('nan', '-nan') THEN {c} END"
         parts.append(f"""SELECT '{c}' AS column_name, count({v}) AS n, avg({v}) AS mean,
                stddev_samp({v}) AS stddev FROM readings""")
     return ("WITH b AS (" + " UNION ALL ".join(parts) + ")\n"
@@ -65,7 +67,7 @@ def group_sigma_bounds(spark: SparkSession, tables_dir: str, k: float = 5.0) ->
 def _flags_sql() -> str:
     cols = []
     for c in NUMERIC:
-        cols.append(f"""CASE WHEN r.{c} IS NOT NULL AND NOT isnan(r.{c})
+        cols.append(f"""CASE WHEN r.{c} IS NOT NULL AND CAST(r.{c} AS VARCHAR) NOT IN ('nan', '-nan')
               AND ((SELECT lower FROM b WHERE column_name = '{c}') IS NOT NULL)
               AND (r.{c} < (SELECT lower FROM b WHERE column_name = '{c}')
                    OR r.{c} > (SELECT upper FROM b WHERE column_name = '{c}'))
