@@ -303,6 +303,6 @@ def fit_many(data: DataFrame, spaces: dict[str, list[str]], id_col: str, fits: l
         cost = sum(st["cost"] for st in final.get(i, {}).values())
         sil = sil_totals[i] / n_rows[i] if i in sil_totals and n_rows[i] else None
         results.append({"space": f.space, "k": f.k, "seed": f.seed, "centres": f.centres,
-                        "cost": cost, "silhouette": sil, "rounds": f.rounds,
+                        "cost": cost, "silhouette": sil, "rounds": f.rounds, "converged": f.converged,
                         "sizes": {c: st["n"] for c, st in final.get(i, {}).items()}})
     return results

@@ -53,11 +53,20 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def best_raw_fit(data: DataFrame, k: int = 5, restarts: int = RESTARTS, seed: int = SEED) -> dict:
-    """The lowest-cost of ``restarts`` seeded k-means fits on raw features."""
+def best_raw_fit(data: DataFrame, k: int = 5, restarts: int = RESTARTS, seed: int = SEED,
+                 polish_rounds: int = 200) -> dict:
+    """The lowest-cost of ``restarts`` seeded k-means fits on raw features
+    (each at most 20 rounds). If that fit stopped at the round limit before
+    converging, it continues from its centres until no centre moves more
+    than the tolerance, so every centre is the mean of its rows."""
     fits = [Fit("raw", k, seed + r) for r in range(restarts)]
     results = fit_many(data, {"raw": FEATURES}, KEY, fits, silhouette=False)
-    return min(results, key=lambda r: (r["cost"], r["seed"]))
+    best = min(results, key=lambda r: (r["cost"], r["seed"]))
+    if not best["converged"]:
+        # Finish the chosen fit: its centres must be the means of their rows.
+        more = Fit("raw", k, best["seed"], centres=[list(c) for c in best["centres"]])
+        best = fit_many(data, {"raw": FEATURES}, KEY, [more], max_iter=polish_rounds, silhouette=False)[0]
+    return best
 
 
 def cluster_fit_predict(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
