@@ -105,10 +105,16 @@ def pair_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     given order), in one aggregate pass. Null when a column is constant or
     fewer than two rows remain."""
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs = [F.corr(a, b).alias(f"{a}__{b}") for a, b in pairs]
+    # corr() divides by zero on a constant column under ANSI mode; the
+    # covariance over the product of deviations is the same coefficient and
+    # try_divide turns the undefined case into null.
+    aggs = [F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b)).alias(f"{a}__{b}")
+            for a, b in pairs]
     wide = df.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                               F.col(f"{a}__{b}").alias("corr")) for a, b in pairs])
     long = wide.select(F.explode(rows).alias("r")).select("r.*")
-    fixed = F.when(F.isnan("corr"), F.lit(None)).otherwise(F.col("corr"))
+    # Rounding can push a perfect correlation a hair past +-1.
+    c = F.col("corr")
+    fixed = F.when(c.isNull() | F.isnan(c), F.lit(None)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), c)))
     return long.select("col_a", "col_b", fixed.cast("double").alias("corr"))
