@@ -22,12 +22,14 @@ from marquee.session import fresh_output_dir
 BUCKET = "bucket"
 
 
-def latest_per_key(existing: DataFrame, batch: DataFrame, key: Sequence[str],
+def latest_per_key(existing: DataFrame, batch: DataFrame | None, key: Sequence[str],
                    order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key from either input: the largest ``order`` wins, and
-    on equal order the batch row wins over an existing row."""
-    tagged = (existing.select(*key, *order, *values, F.lit(0).alias("_from_batch"))
-              .unionByName(batch.select(*key, *order, *values, F.lit(1).alias("_from_batch"))))
+    on equal order the batch row wins over an existing row. Without a batch
+    this is the latest row per key of ``existing``."""
+    tagged = existing.select(*key, *order, *values, F.lit(0).alias("_from_batch"))
+    if batch is not None:
+        tagged = tagged.unionByName(batch.select(*key, *order, *values, F.lit(1).alias("_from_batch")))
     best = F.max(F.struct(*order, "_from_batch", *values))
     return tagged.groupBy(*key).agg(best.alias("_b")).select(
         *key, *[F.col(f"_b.{c}").alias(c) for c in values], *[F.col(f"_b.{c}").alias(c) for c in order])

@@ -55,7 +55,7 @@ def catalog_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected
 
 
-def upsert_ratings_frame(existing: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_ratings_frame(existing: DataFrame, batch: DataFrame | None) -> DataFrame:
     """Latest rating per (user, movie) over the table (null ratings
     ignored) and the batch; the batch wins ties on rated_at."""
     current = existing.where(F.col("rating").isNotNull())
@@ -71,9 +71,7 @@ def merge_rating_batch(spark: SparkSession, table_path: str, batch: DataFrame, b
 def create_ratings_table(existing: DataFrame, path: str, buckets: int = 64) -> None:
     """Write the latest non-null rating per (user, movie) as a bucketed
     table ready for in-place merges."""
-    empty = existing.limit(0)
-    latest = upsert_ratings_frame(existing, empty.where(F.col("rating").isNotNull()))
-    upsert.write_bucketed_table(latest, path, RATING_KEY, buckets)
+    upsert.write_bucketed_table(upsert_ratings_frame(existing, None), path, RATING_KEY, buckets)
 
 
 def catalog_updates(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
