@@ -34,7 +34,7 @@ def project_cast_rename(df: DataFrame, columns: dict[str, tuple[str, str]]) -> D
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """MovieLens-style ``userId,movieId,rating,timestamp`` CSV with headers
+    """Ratings CSV (``userId,movieId,rating,timestamp``) with headers
     (also repeated headers of concatenated files) into
     (user_id, movie_id, rating, rated_at)."""
     raw = spark.read.schema(RATINGS_CSV_SCHEMA).option("header", "false").csv(path)
