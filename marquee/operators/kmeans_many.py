@@ -9,11 +9,14 @@ partial sums; Spark shuffles and adds those partials (a few thousand small
 rows), and only the new centres return to the driver. Per round the work is
 one scan of the data, whatever the number of fits.
 
-Semantics per fit follow MLlib's k-means: k-means++ seeding (D^2
-sampling), Lloyd rounds with mean updates, an empty cluster keeps its
-centre, stop after ``max_iter`` rounds or when no centre moves more than
-``tol``. Sampling uses a keyed hash of (fit seed, round, row id), so seeding
-does not depend on partitioning.
+Semantics per fit follow MLlib's k-means: a k-means|| start (a uniform
+first candidate, two rounds that each keep every row with probability
+proportional to its squared distance to the candidates, then a weighted
+k-means++ on the few candidates) or, optionally, plain k-means++ (one scan
+per centre); then Lloyd rounds with mean updates, an empty cluster keeps
+its centre, stop after ``max_iter`` rounds or when no centre moves more than
+``tol``. Sampling uses a keyed hash of (fit seed, step, row id), so the
+start does not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -267,15 +270,158 @@ def _silhouette_pass(data: DataFrame, spaces, id_col, fits: dict[int, Fit], stat
     return {r["fit"]: r["total"] for r in sums.collect()}
 
 
+def _candidate_cost_pass(data: DataFrame, spaces, id_col, fits: dict[int, Fit], cands: dict[int, np.ndarray]):
+    """Per fit: the sum over rows of the squared distance to the nearest
+    candidate."""
+    groups = _by_space(fits)
+    packed = {space: (members, _padded([cands[i] for i in members], len(spaces[space])))
+              for space, members in groups.items()}
+
+    def partials(iterator):
+        acc: dict[int, float] = {}
+        for _, xs in _batches(iterator, spaces, id_col):
+            for space, (members, (cp, sq)) in packed.items():
+                _, dmin = _nearest_all(xs[space], cp, sq)
+                for m, i in enumerate(members):
+                    acc[i] = acc.get(i, 0.0) + float(dmin[:, m].sum())
+        yield pd.DataFrame(list(acc.items()), columns=["fit", "cost"])
+
+    sums = data.mapInPandas(partials, "fit int, cost double").groupBy("fit").agg(F.sum("cost").alias("cost"))
+    return {r["fit"]: r["cost"] for r in sums.collect()}
+
+
+def _oversample_pass(data: DataFrame, spaces, id_col, fits: dict[int, Fit], cands: dict[int, np.ndarray],
+                     costs: dict[int, float], step: int, factor: float) -> dict[int, list[np.ndarray]]:
+    """Sample every row independently with probability
+    min(1, factor * k * d^2 / cost) per fit (the k-means|| oversampling)."""
+    groups = _by_space(fits)
+    packed = {}
+    for space, members in groups.items():
+        scale = np.array([factor * fits[i].k / costs[i] if costs.get(i) else 0.0 for i in members])
+        packed[space] = (members, [fits[i].seed for i in members], scale,
+                         _padded([cands[i] for i in members], len(spaces[space])))
+    width = max(len(c) for c in spaces.values())
+
+    def chosen(iterator):
+        rows = []
+        for ids, xs in _batches(iterator, spaces, id_col):
+            for space, (members, seeds, scale, (cp, sq)) in packed.items():
+                x = xs[space]
+                _, dmin = _nearest_all(x, cp, sq)
+                u = keyed_uniforms(ids, np.array(seeds), 1000 + step)
+                hit = u < np.minimum(1.0, dmin * scale[None, :])
+                for r, m in zip(*np.nonzero(hit)):
+                    rows.append((members[m], *list(x[r]) + [0.0] * (width - x.shape[1])))
+        yield pd.DataFrame(rows, columns=["fit"] + [f"p{j}" for j in range(width)])
+
+    schema = "fit int, " + ", ".join(f"p{j} double" for j in range(width))
+    out: dict[int, list[np.ndarray]] = {}
+    for r in data.mapInPandas(chosen, schema).collect():
+        dims = len(spaces[fits[r["fit"]].space])
+        out.setdefault(r["fit"], []).append(np.array([r[f"p{j}"] for j in range(dims)]))
+    return out
+
+
+def _candidate_weights(data: DataFrame, spaces, id_col, fits: dict[int, Fit], cands: dict[int, np.ndarray]):
+    """Per fit and candidate: the number of rows nearest to it."""
+    groups = _by_space(fits)
+    packed = {space: (members, _padded([cands[i] for i in members], len(spaces[space])))
+              for space, members in groups.items()}
+
+    def partials(iterator):
+        acc: dict[str, np.ndarray] = {}
+        for _, xs in _batches(iterator, spaces, id_col):
+            for space, (members, (cp, sq)) in packed.items():
+                f, k, _ = cp.shape
+                near, _ = _nearest_all(xs[space], cp, sq)
+                gid = (near + (np.arange(f) * k)[None, :]).ravel()
+                counts = np.bincount(gid, minlength=f * k).astype(float)
+                acc[space] = acc[space] + counts if space in acc else counts
+        rows = []
+        for space, counts in acc.items():
+            members, (cp, _) = packed[space]
+            k = cp.shape[1]
+            for g in np.nonzero(counts)[0]:
+                rows.append((members[g // k], int(g % k), float(counts[g])))
+        yield pd.DataFrame(rows, columns=["fit", "cand", "w"])
+
+    sums = data.mapInPandas(partials, "fit int, cand int, w double").groupBy("fit", "cand").agg(F.sum("w").alias("w"))
+    out: dict[int, np.ndarray] = {i: np.zeros(len(c)) for i, c in cands.items()}
+    for r in sums.collect():
+        out[r["fit"]][r["cand"]] = r["w"]
+    return out
+
+
+def local_kmeans_pp(points: np.ndarray, weights: np.ndarray, k: int, seed: int, rounds: int = 30) -> np.ndarray:
+    """Weighted k-means++ on a small candidate set, refined by weighted
+    Lloyd rounds (the final step of a k-means|| start)."""
+    rng = np.random.default_rng(seed & 0xFFFFFFFF)
+    w = np.where(weights > 0, weights, 0.0)
+    total = w.sum()
+    first = rng.choice(len(points), p=w / total) if total > 0 else 0
+    centres = [points[first]]
+    d2 = ((points - centres[0]) ** 2).sum(axis=1)
+    for _ in range(1, k):
+        probs = w * d2
+        idx = rng.choice(len(points), p=probs / probs.sum()) if probs.sum() > 0 else int(rng.integers(len(points)))
+        centres.append(points[idx])
+        d2 = np.minimum(d2, ((points - points[idx]) ** 2).sum(axis=1))
+    c = np.array(centres, dtype=float)
+    for _ in range(rounds):
+        near = _dist2(points, c).argmin(axis=1)
+        moved = False
+        for j in range(k):
+            m = (near == j) & (w > 0)
+            if m.any():
+                new = (points[m] * w[m, None]).sum(axis=0) / w[m].sum()
+                moved = moved or not np.allclose(new, c[j])
+                c[j] = new
+        if not moved:
+            break
+    return c
+
+
+def _parallel_start(data: DataFrame, spaces, id_col, fits: list[Fit], steps: int = 2, factor: float = 2.0) -> None:
+    """k-means|| start for every fit without centres: a uniform first
+    candidate, ``steps`` oversampling rounds, candidate weights, then a
+    weighted k-means++ on the candidates. About 2 * steps + 2 scans in
+    total, whatever k is (k-means++ needs k scans)."""
+    todo = {i: f for i, f in enumerate(fits) if not f.centres}
+    if not todo:
+        return
+    first = _seed_pass(data, spaces, id_col, fits, 0)
+    cands = {i: np.array([first[i]]) for i in todo if i in first}
+    todo = {i: f for i, f in todo.items() if i in cands}
+    for step in range(steps):
+        costs = _candidate_cost_pass(data, spaces, id_col, todo, cands)
+        extra = _oversample_pass(data, spaces, id_col, todo, cands, costs, step, factor)
+        for i, pts in extra.items():
+            cands[i] = np.vstack([cands[i]] + [p[None, :] for p in pts])
+    weights = _candidate_weights(data, spaces, id_col, todo, cands)
+    for i, f in todo.items():
+        pts = cands[i]
+        if len(pts) <= f.k:
+            chosen = [list(p) for p in pts]
+        else:
+            chosen = local_kmeans_pp(pts, weights[i], f.k, f.seed).tolist()
+        f.centres = chosen
+
+
 def fit_many(data: DataFrame, spaces: dict[str, list[str]], id_col: str, fits: list[Fit],
-             max_iter: int = 20, tol: float = 1e-4, silhouette: bool = True) -> list[dict]:
+             max_iter: int = 20, tol: float = 1e-4, silhouette: bool = True,
+             init: str = "k-means||") -> list[dict]:
     """Run every fit to completion; returns per fit its centres, cost, and
     (optionally) mean silhouette over the rows. ``data`` should be
     persisted by the caller: every round scans it once. All fits of one
     feature space share one matrix product per chunk of rows."""
-    for step in range(max(f.k for f in fits)):
-        for i, p in _seed_pass(data, spaces, id_col, fits, step).items():
-            fits[i].centres.append(p)
+    if init == "k-means||":
+        _parallel_start(data, spaces, id_col, fits)
+    elif init == "k-means++":
+        for step in range(max(f.k for f in fits)):
+            for i, p in _seed_pass(data, spaces, id_col, fits, step).items():
+                fits[i].centres.append(p)
+    else:
+        raise ValueError(f"unknown init {init!r}")
     for f in fits:
         while len(f.centres) < f.k:
             f.centres.append(list(f.centres[-1]))

@@ -76,7 +76,10 @@ def test_fit_many_recovers_planted_groups(spark):
     data = df.persist()
     fits = [Fit("raw", 4, s) for s in range(3)] + [Fit("raw", 2, 9)]
     results = fit_many(data, {"raw": ["a", "b"]}, "id", fits)
+    plus = fit_many(data, {"raw": ["a", "b"]}, "id", [Fit("raw", 4, s) for s in range(3)], init="k-means++")
     data.unpersist()
+    best_plus = min(plus, key=lambda r: r["cost"])
+    assert sorted(map(tuple, np.round(best_plus["centres"]).astype(int).tolist())) == sorted(map(tuple, means.tolist()))
     best = min((r for r in results if r["k"] == 4), key=lambda r: r["cost"])
     found = sorted(map(tuple, np.round(best["centres"]).astype(int).tolist()))
     assert found == sorted(map(tuple, means.tolist()))
