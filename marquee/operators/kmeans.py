@@ -42,22 +42,9 @@ def assign(points: DataFrame, dims: Sequence[str], centres: Centres, keep: Seque
         *keep, *dims, F.col("_nc.cluster").cast("int").alias("cluster"), F.col("_nc.dist2").alias("dist2"))
 
 
-def cluster_means(assigned: DataFrame, dims: Sequence[str], k: int | None = None,
-                  wide_limit: int = 4096) -> dict[int, tuple[int, list[float]]]:
-    """{cluster: (n, per-dimension mean)} for the non-empty clusters.
-
-    For a modest k x d the means come from one global aggregate of
-    conditional sums (one shuffle-free partial pass and a single-row merge);
-    otherwise from a ``groupBy(cluster)``.
-    """
-    if k is not None and k * (len(dims) + 1) <= wide_limit:
-        parts = []
-        for j in range(k):
-            parts.append(f"count_if(cluster = {j}) AS n_{j}")
-            parts += [f"avg(CASE WHEN cluster = {j} THEN `{d}` END) AS m_{j}_{i}" for i, d in enumerate(dims)]
-        row = assigned.selectExpr(*parts).first()
-        return {j: (row[f"n_{j}"], [row[f"m_{j}_{i}"] for i in range(len(dims))])
-                for j in range(k) if row[f"n_{j}"]}
+def cluster_means(assigned: DataFrame, dims: Sequence[str]) -> dict[int, tuple[int, list[float]]]:
+    """{cluster: (n, per-dimension mean)} for the non-empty clusters: one
+    partial aggregate per cluster, k rows back to the driver."""
     rows = assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n"), *[F.avg(d).alias(d) for d in dims]).collect()
     return {r["cluster"]: (r["n"], [r[d] for d in dims]) for r in rows}
@@ -107,7 +94,7 @@ def fit(points: DataFrame, dims: Sequence[str], centres: Centres, rounds: int,
     try:
         counts = None
         for _ in range(rounds):
-            means = cluster_means(assign(src, dims, centres, []), dims, len(centres))
+            means = cluster_means(assign(src, dims, centres, []), dims)
             new, new_counts = updated_centres(centres, means, update)
             fixed = new == centres and new_counts == counts
             centres, counts = new, new_counts

@@ -38,7 +38,7 @@ def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _one_update(spark: SparkSession, tables_dir: str, update: str) -> DataFrame:
     pts, dims = _points(spark, tables_dir)
     centres = seed_centres(spark, tables_dir)
-    means = kmeans.cluster_means(kmeans.assign(pts, dims, centres, []), dims, len(centres))
+    means = kmeans.cluster_means(kmeans.assign(pts, dims, centres, []), dims)
     new, counts = kmeans.updated_centres(centres, means, update)
     return kmeans.centre_table(spark, new, counts)
 

@@ -24,15 +24,13 @@ def test_assign_ties_to_lowest_index(spark):
 
 def test_update_mean_and_log_scaled(spark):
     assigned = kmeans.assign(_points(spark), ["x0", "x1"], CENTRES, ["id"])
-    means = kmeans.cluster_means(assigned, ["x0", "x1"], 3)
+    means = kmeans.cluster_means(assigned, ["x0", "x1"])
     new, counts = kmeans.updated_centres(CENTRES, means, "mean")
     assert counts == [3, 2, 0]
     assert np.allclose(new, [[5 / 3, 1.0], [10.0, 1.0], [99.0, 99.0]])
     logged, _ = kmeans.updated_centres(CENTRES, means, "log_scaled")
     assert np.allclose(logged[0], [2.310491, 1.386294], atol=1e-6)
     assert np.allclose(logged[1], [10.986123, 1.098612], atol=1e-6)
-    wide = kmeans.cluster_means(assigned, ["x0", "x1"], None)
-    assert {k: (n, list(m)) for k, (n, m) in wide.items()} == {k: (n, list(m)) for k, (n, m) in means.items()}
 
 
 def _numpy_kmeans(x, centres, rounds):
@@ -78,6 +76,6 @@ def test_cost_does_not_rise(spark, sf0001):
     for _ in range(4):
         assigned = kmeans.assign(pts, dims, centres, ["point_id"])
         costs.append(assigned.agg({"dist2": "sum"}).first()[0])
-        centres, _ = kmeans.updated_centres(centres, kmeans.cluster_means(assigned, dims, len(centres)))
+        centres, _ = kmeans.updated_centres(centres, kmeans.cluster_means(assigned, dims))
     assert all(b <= a + 1e-9 * abs(a) for a, b in zip(costs, costs[1:]))
     assert not math.isnan(costs[-1])
