@@ -311,14 +311,18 @@ def _oversample_pass(data: DataFrame, spaces, id_col, fits: dict[int, Fit], cand
                 u = keyed_uniforms(ids, np.array(seeds), 1000 + step)
                 hit = u < np.minimum(1.0, dmin * scale[None, :])
                 for r, m in zip(*np.nonzero(hit)):
-                    rows.append((members[m], *list(x[r]) + [0.0] * (width - x.shape[1])))
-        yield pd.DataFrame(rows, columns=["fit"] + [f"p{j}" for j in range(width)])
-
-    schema = "fit int, " + ", ".join(f"p{j} double" for j in range(width))
+                    rows.append((members[m], int(ids[r]), *list(x[r]) + [0.0] * (width - x.shape[1])))
+        yield pd.DataFrame(rows, columns=["fit", "rid"] + [f"p{j}" for j in range(width)])
+
+    schema = "fit int, rid long, " + ", ".join(f"p{j} double" for j in range(width))
+    table = data.mapInPandas(chosen, schema).toPandas()
+    # A fixed candidate order (by row id) keeps the start independent of
+    # partitioning and task order.
+    table = table.sort_values(["fit", "rid"] + [f"p{j}" for j in range(width)], kind="mergesort")
     out: dict[int, list[np.ndarray]] = {}
-    for r in data.mapInPandas(chosen, schema).collect():
-        dims = len(spaces[fits[r["fit"]].space])
-        out.setdefault(r["fit"], []).append(np.array([r[f"p{j}"] for j in range(dims)]))
+    for fit, group in table.groupby("fit", sort=False):
+        dims = len(spaces[fits[int(fit)].space])
+        out[int(fit)] = list(group[[f"p{j}" for j in range(dims)]].to_numpy())
     return out
 
 

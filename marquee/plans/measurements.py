@@ -59,9 +59,21 @@ def best_raw_fit(data: DataFrame, k: int = 5, restarts: int = RESTARTS, seed: in
     (each at most 20 rounds). If that fit stopped at the round limit before
     converging, it continues from its centres until no centre moves more
     than the tolerance, so every centre is the mean of its rows."""
-    fits = [Fit("raw", k, seed + r) for r in range(restarts)]
+    fits = [Fit("raw", k, restart_seed(k, r, seed)) for r in range(restarts)]
     results = fit_many(data, {"raw": FEATURES}, KEY, fits, silhouette=False)
-    best = min(results, key=lambda r: (r["cost"], r["seed"]))
+    return finish_best(data, results, k, polish_rounds)
+
+
+def restart_seed(k: int, restart: int, seed: int = SEED) -> int:
+    """The seed of one restart for one k; the sweep and the single fit use
+    the same seeds, so the sweep's k = 5 raw fits are the single fit's."""
+    return seed + 1000 * k + restart
+
+
+def finish_best(data: DataFrame, results: list[dict], k: int, polish_rounds: int = 200) -> dict:
+    """The lowest-cost raw fit with k clusters, continued to convergence if
+    it stopped at the round limit."""
+    best = min((r for r in results if r["space"] == "raw" and r["k"] == k), key=lambda r: (r["cost"], r["seed"]))
     if not best["converged"]:
         # Finish the chosen fit: its centres must be the means of their rows.
         more = Fit("raw", k, best["seed"], centres=[list(c) for c in best["centres"]])
@@ -86,30 +98,42 @@ def cluster_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering.cluster_letters(cluster_fit_predict(spark, tables_dir, 5), KEY)
 
 
-def _sweep(spark: SparkSession, tables_dir: str, ks=range(2, 27), restarts: int = RESTARTS) -> DataFrame:
-    data = spread(_both_spaces(spark, tables_dir)).persist()
-    try:
-        fits = [Fit(space, k, SEED + 1000 * k + r) for space in ("raw", "scaled") for k in ks for r in range(restarts)]
-        results = fit_many(data, {"raw": FEATURES, "scaled": SCALED}, KEY, fits)
-    finally:
-        data.unpersist()
+def _sweep_runs(spark: SparkSession, data: DataFrame, ks=range(2, 27), restarts: int = RESTARTS) -> list[dict]:
+    fits = [Fit(space, k, restart_seed(k, r)) for space in ("raw", "scaled") for k in ks for r in range(restarts)]
+    return fit_many(data, {"raw": FEATURES, "scaled": SCALED}, KEY, fits)
+
+
+def _sweep_table(spark: SparkSession, results: list[dict]) -> DataFrame:
     runs = spark.createDataFrame([(r["space"], r["k"], r["seed"], float(r["cost"]), r["silhouette"]) for r in results],
                                  "space string, k int, seed bigint, cost double, silhouette double")
-    return clustering.sweep_summary(runs)
+    table = clustering.sweep_summary(runs)
+    return spark.createDataFrame(table.collect(), table.schema)
 
 
 def cluster_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean cost and silhouette per (space, k) over ten restarts, k = 2..26."""
-    table = _sweep(spark, tables_dir)
-    return spark.createDataFrame(table.collect(), table.schema)
+    data = spread(_both_spaces(spark, tables_dir)).persist()
+    try:
+        return _sweep_table(spark, _sweep_runs(spark, data))
+    finally:
+        data.unpersist()
 
 
 def cluster_measurements_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the k sweep, fit k = 5 on raw features and export each row's
-    cluster as a letter in headerless ``id,letter`` CSV."""
+    """Write the k sweep, take k = 5 on raw features (the best of the
+    sweep's own ten k = 5 raw fits, the same fits as cluster_fit_predict)
+    and export each row's cluster as a letter in headerless ``id,letter``
+    CSV."""
     out = output_dir or fresh_output_dir(spark, "cluster_measurements")
-    _sweep(spark, tables_dir).write.mode("errorifexists").parquet(f"{out}/k_sweep")
-    assigned = cluster_fit_predict(spark, tables_dir, 5)
+    data = spread(_both_spaces(spark, tables_dir)).persist()
+    try:
+        results = _sweep_runs(spark, data)
+        _sweep_table(spark, results).write.mode("errorifexists").parquet(f"{out}/k_sweep")
+        best = finish_best(data.select(KEY, *FEATURES), results, 5)
+    finally:
+        data.unpersist()
+    assigned = clustering.assign_to_centres(complete_measurements(spark, tables_dir), FEATURES,
+                                            best["centres"], [KEY])
     letters = clustering.cluster_letters(assigned, KEY)
     write_id_value_csv(letters, KEY, "letter", f"{out}/letters")
     return letters

@@ -119,3 +119,16 @@ def test_mllib_fit_and_assignment(spark):
     for r in rows:
         d = ((np.array(centres) - x[r.id]) ** 2).sum(axis=1)
         assert r.prediction == int(d.argmin()) and math.isclose(r.dist2, d.min(), rel_tol=1e-9)
+
+
+def test_fits_do_not_depend_on_partitioning(spark):
+    rng = np.random.default_rng(21)
+    x = np.vstack([rng.normal(m, 2.0, (60, 2)) for m in ([0, 0], [9, 1], [2, 11])])
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "id long, a double, b double")
+    runs = []
+    for parts in (1, 5):
+        data = df.repartition(parts).persist()
+        runs.append(fit_many(data, {"raw": ["a", "b"]}, "id", [Fit("raw", 3, 4), Fit("raw", 6, 8)]))
+        data.unpersist()
+    for one, other in zip(*runs):
+        assert np.allclose(one["centres"], other["centres"], rtol=1e-9, atol=1e-9)
