@@ -63,10 +63,12 @@ def _regex_quote(text: str) -> str:
 
 
 def start_rating_ingest(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                        available_now: bool = True, max_files_per_trigger: int | None = None):
+                        available_now: bool = True, max_files_per_trigger: int | None = 1000):
     """Start the ingest stream. Valid lines go to ``output_dir/valid``,
     malformed ones to ``output_dir/quarantine``, one folder per batch id.
-    With ``available_now`` the query processes what has landed and stops."""
+    With ``available_now`` the query processes what has landed and stops;
+    a backlog is split into micro-batches of at most
+    ``max_files_per_trigger`` files."""
     lines = landed_lines(spark, landing_dir, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -126,7 +128,7 @@ def _rating_deltas(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iter
 
 
 def start_movie_means(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = None):
+                      available_now: bool = True, max_files_per_trigger: int | None = 1000):
     """Start the running per-movie count / mean / latest rating stream.
     Each micro-batch writes the movies it changed to ``output_dir/batch_id=<id>``."""
     lines = landed_lines(spark, landing_dir, max_files_per_trigger)

@@ -82,3 +82,19 @@ def test_prediction_profile_positions(spark):
     order = sorted(rows, key=lambda r: (r[1], r[0]))
     expected = {r[0]: i + 1 for i, r in enumerate(order)}
     assert {r.id: r.position for r in prof} == expected
+
+
+def test_row_numbers_with_a_hot_value(spark):
+    """A third of the rows share one label: numbering stays exact and the
+    hot value is spread over several ranges by the second sort key."""
+    from marquee.operators.ordered import global_row_number
+    rows = [(i, 5.0 if i % 3 == 0 else float(i % 17)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, label double")
+    numbered = global_row_number(df, ["label", "id"], partitions=8)
+    got = {r.id: r.position for r in numbered.collect()}
+    expected = {r[0]: i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
+    assert got == expected
+    from pyspark.sql import functions as F
+    spread = (df.repartitionByRange(8, "label", "id").where(F.col("label") == 5.0)
+              .select(F.spark_partition_id().alias("p")).distinct().count())
+    assert spread > 1
