@@ -21,7 +21,6 @@ start does not depend on partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np

@@ -4,7 +4,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.operators import kmeans, prepare
 from marquee.plans.points import RANDOM_K_ROWS_SQL

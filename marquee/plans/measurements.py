@@ -4,7 +4,6 @@ the export job."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.operators import clustering, prepare
 from marquee.operators.kmeans_many import Fit, fit_many
