@@ -111,9 +111,19 @@ _STATE_SCHEMA = "file_name string, line_no long, rating double"
 def _rating_deltas(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per rating key: emit +1 and the rating the first time the key is
     seen; when a line with a smaller (file name, line) arrives later, emit
-    the rating correction; otherwise nothing."""
-    batch = pd.concat(list(rows), ignore_index=True)
-    best = batch.sort_values(["file_name", "line_no"], kind="mergesort").iloc[0]
+    the rating correction; otherwise nothing.
+
+    The key's rows arrive as Arrow batches; only the best line so far is
+    kept, so a heavily repeated rating never sits in memory at once."""
+    best = None
+    for pdf in rows:
+        if len(pdf) == 0:
+            continue
+        first = pdf.sort_values(["file_name", "line_no"], kind="mergesort").iloc[0]
+        if best is None or (first["file_name"], int(first["line_no"])) < (best["file_name"], int(best["line_no"])):
+            best = first
+    if best is None:
+        return
     user_id, movie_id, rated_at = key
     if state.exists:
         old_file, old_line, old_rating = state.get
