@@ -117,6 +117,20 @@ def majority_labels(assigned: DataFrame, label: str = "label") -> DataFrame:
         F.col("n").cast("long"), (-F.col("b.neg")).cast("long").alias("n_majority"))
 
 
+def apply_mapping(assigned: DataFrame, mapping: dict[int, int] | DataFrame,
+                  cluster: str = "cluster", out: str = "mapped_label") -> DataFrame:
+    """Add the class each cluster stands for: from a fixed {cluster: class}
+    mapping (for example a permutation chosen by inspection) or from a
+    (cluster, mapped_label) table such as :func:`majority_labels`. The
+    mapping has one row per cluster and is broadcast."""
+    spark = assigned.sparkSession
+    if isinstance(mapping, dict):
+        table = spark.createDataFrame([(int(c), int(m)) for c, m in mapping.items()], f"{cluster} int, {out} int")
+    else:
+        table = mapping.select(F.col("cluster").alias(cluster), F.col("mapped_label").alias(out))
+    return assigned.join(F.broadcast(table), cluster, "left")
+
+
 def truth_matrix(assigned: DataFrame, k: int, classes: Sequence[int], label: str = "label") -> DataFrame:
     """All k x |classes| cells (cluster, label, n, mapped_label), zeros
     included; mapped_label is the cluster's majority label, null if empty."""

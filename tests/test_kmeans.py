@@ -79,3 +79,11 @@ def test_cost_does_not_rise(spark, sf0001):
         centres, _ = kmeans.updated_centres(centres, kmeans.cluster_means(assigned, dims))
     assert all(b <= a + 1e-9 * abs(a) for a, b in zip(costs, costs[1:]))
     assert not math.isnan(costs[-1])
+
+
+def test_apply_fixed_and_majority_mappings(spark):
+    assigned = spark.createDataFrame([(1, 0, 3), (2, 0, 3), (3, 1, 5), (4, 2, 5)], "id long, cluster int, label int")
+    fixed = {r.id: r.mapped_label for r in kmeans.apply_mapping(assigned, {0: 6, 1: 4}).collect()}
+    assert fixed == {1: 6, 2: 6, 3: 4, 4: None}
+    derived = kmeans.apply_mapping(assigned, kmeans.majority_labels(assigned))
+    assert {r.id: r.mapped_label for r in derived.collect()} == {1: 3, 2: 3, 3: 5, 4: 5}

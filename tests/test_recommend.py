@@ -60,3 +60,20 @@ def test_top_partners_rank_one_is_best(spark, sf0001):
 def test_empty_input(spark):
     empty = _ratings(spark, [])
     assert recommend.recommend_items(empty).count() == 0
+
+
+def test_pair_counts_with_a_hot_user(spark):
+    """One user likes a third of all liked rows; counts match brute force."""
+    import itertools
+    rows = [(1, m, 4.5) for m in range(100, 160)]
+    rows += [(u, 100 + (u * 7 + j) % 60, 5.0) for u in range(2, 40) for j in range(3)]
+    liked = recommend.liked_ratings(_ratings(spark, rows))
+    got = {(r.movie_id, r.other_id): r.n for r in recommend.item_pair_counts(liked).collect()}
+    baskets = {}
+    for u, m, _ in rows:
+        baskets.setdefault(u, set()).add(m)
+    expected = {}
+    for items in baskets.values():
+        for x, y in itertools.permutations(sorted(items), 2):
+            expected[(x, y)] = expected.get((x, y), 0) + 1
+    assert got == expected
