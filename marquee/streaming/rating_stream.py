@@ -137,10 +137,20 @@ def _rating_deltas(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iter
                         "rated_at": [best["rated_at"]]})
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_movie_means(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
                       available_now: bool = True, max_files_per_trigger: int | None = 1000):
     """Start the running per-movie count / mean / latest rating stream.
-    Each micro-batch writes the movies it changed to ``output_dir/batch_id=<id>``."""
+    Each micro-batch writes the movies it changed to ``output_dir/batch_id=<id>``.
+
+    The state holds one entry per distinct rating, so unless the session
+    already names a state store, the RocksDB store is used (state on local
+    disk with checkpointed changes, not on the JVM heap)."""
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
     lines = landed_lines(spark, landing_dir, max_files_per_trigger)
     valid = rating_files.classify_lines(lines).where(F.col("kind") == "valid").select(
         "user_id", "movie_id", "rated_at", "rating", "file_name", "line_no")
