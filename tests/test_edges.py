@@ -64,3 +64,17 @@ def test_class_distribution_percentages(spark):
     df = spark.createDataFrame([(1,), (1,), (0,), (None,)], "label int")
     rows = {r.label: (r.n, r.total, r.pct) for r in prepare.class_distribution(df, "label").collect()}
     assert rows == {1: (2, 4, 50.0), 0: (1, 4, 25.0), None: (1, 4, 25.0)}
+
+
+def test_grouped_bounds_and_flags(spark):
+    rows = [("a", float(i % 4)) for i in range(100)] + [("a", 500.0)] + [("b", 10.0 + i % 2) for i in range(60)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    bounds = {(r.g, r.column_name): r for r in stats.sigma_bounds(df, ["x"], 5.0, by=["g"]).collect()}
+    xs_a = [x for g, x in rows if g == "a"]
+    mean_a = sum(xs_a) / len(xs_a)
+    sd_a = math.sqrt(sum((x - mean_a) ** 2 for x in xs_a) / (len(xs_a) - 1))
+    assert math.isclose(bounds[("a", "x")].upper, mean_a + 5 * sd_a, rel_tol=1e-12)
+    flagged = stats.sigma_outlier_flags(df, ["x"], 5.0, by=["g"]).where("is_outlier_x = 1").collect()
+    assert [(r.g, r.x) for r in flagged] == [("a", 500.0)]
+    attached = stats.attach_bounds(df, ["x"], 5.0, by=["g"]).where("g = 'b'").first()
+    assert math.isclose(attached.lower_x, bounds[("b", "x")].lower, rel_tol=1e-12)
