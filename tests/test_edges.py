@@ -78,3 +78,13 @@ def test_grouped_bounds_and_flags(spark):
     assert [(r.g, r.x) for r in flagged] == [("a", 500.0)]
     attached = stats.attach_bounds(df, ["x"], 5.0, by=["g"]).where("g = 'b'").first()
     assert math.isclose(attached.lower_x, bounds[("b", "x")].lower, rel_tol=1e-12)
+
+
+def test_keyed_folds(spark):
+    df = spark.createDataFrame([(i % 50,) for i in range(200)], "id long")
+    rows = prepare.with_folds(df, "id", 5, 54321).collect()
+    by_id = {}
+    for r in rows:
+        by_id.setdefault(r.id, set()).add(r.fold)
+    assert all(len(v) == 1 for v in by_id.values())
+    assert {f for v in by_id.values() for f in v} <= set(range(5))
