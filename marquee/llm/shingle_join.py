@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components, write_table
 from marquee.llm.shingles import SizeBands, parity_bits, shingle_sets
+from marquee.llm.words import mix
 
 _ROWS = 500
 #: Equal sets are first gathered in so many groups, so that one set may be that of most texts.
@@ -52,8 +53,10 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, width: int, bands: Si
                         seen.add(digest.tobytes())
                         keys.append(bands.keys(shingles).view(np.int64))
                         owners.append(np.full(len(keys[-1]), i))
+                # Rows about a set need no key; theirs only spreads them evenly.
+                spread = mix(np.array([a["digest"][0] for a in about]).view(np.uint64) + np.arange(len(about), dtype=np.uint64)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(len(about), pa.int64()), batch.column(0), pa.array(about, _ABOUT)], ["key", "id", "about"])
+                    [pa.array(spread), batch.column(0), pa.array(about, _ABOUT)], ["key", "id", "about"])
                 if keys:
                     owner = np.concatenate(owners)
                     yield pa.RecordBatch.from_arrays(
@@ -115,7 +118,7 @@ def similar_text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     null id have a null class. Other columns of ``docs`` are ignored.
     """
     bands = SizeBands(percent)
-    under_key = Window.partitionBy("key", F.when(F.col("key").isNull(), F.monotonically_increasing_id()))
+    under_key = Window.partitionBy("key")
     rows = (_sketches(docs, id_col, text_col, width, bands)
             .withColumn("first", F.min("id").over(under_key)).withColumn("last", F.max("id").over(under_key))
             .where(F.col("about").isNotNull() | (F.col("first") < F.col("last"))))
@@ -131,7 +134,6 @@ def similar_text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     classes = connected_components(links, "a", "b")
     placed = (shared.select("key", "id").join(classes.withColumnRenamed("node", "id"), "id", "left")
               .select("key", "id", F.coalesce("component", "id").alias("component")))
-    under_key = Window.partitionBy("key")
     split = write_table(placed.withColumn("low", F.min("component").over(under_key)).withColumn("high", F.max("component").over(under_key))
                         .where(F.col("low") < F.col("high")).select("key", "id", "component"), "split")
     other = split.toDF("key", "b", "component_b")
