@@ -33,6 +33,8 @@ from marquee.llm.words import mix
 _ROWS = 500
 #: Equal sets are first gathered in so many groups, so that one set may be that of most texts.
 _SALTS = 1024
+#: Tables of up to so many ids or pairs of ids (16 MB) are sent to every task.
+_MOST_SENT = 1_000_000
 _ABOUT = pa.struct([("size", pa.int32()), ("digest", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))])
 
 
@@ -76,6 +78,21 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
     return near.select("id", "first").unionByName(firsts.select("id", "first")).where(F.col("id") != F.col("first"))
 
 
+def _sent_if_small(df: DataFrame) -> DataFrame:
+    """Have a written table of ids sent to all tasks if it is small, else shuffled."""
+    return F.broadcast(df) if df.count() <= _MOST_SENT else df
+
+
+def _bits_unlike(a: str, b: str) -> Column:
+    """In how many parity bits two sets differ, at the smaller number of bits."""
+    def folded(x: str, other: str) -> Column:
+        half = (F.size(x) / 2).cast("int")
+        return F.when(F.size(x) > F.size(other), F.zip_with(
+            F.slice(x, 1, half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseXOR(q))).otherwise(F.col(x))
+    return F.aggregate(F.zip_with(folded(a, b), folded(b, a), lambda p, q: F.bit_count(p.bitwiseXOR(q))),
+                       F.lit(0), lambda total, x: total + x)
+
+
 def _similar(common: Column, size_a: Column, size_b: Column, percent: int) -> Column:
     return 100 * common >= percent * (size_a + size_b - common)
 
@@ -91,15 +108,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, t
     sketch_a = sets.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("bits").alias("bits_a"))
     sketch_b = sets.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("bits").alias("bits_b"))
     total = F.col("size_a") + F.col("size_b")
-    unlike = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     # Sets of n shingles that differ in d have (n - d) / 2 in common at most.
     plausible = (_similar(F.least("size_a", "size_b"), F.col("size_a"), F.col("size_b"), bands.percent)
-                 & ((100 + bands.percent) * unlike <= (100 - bands.percent) * total))
+                 & ((100 + bands.percent) * _bits_unlike("bits_a", "bits_b") <= (100 - bands.percent) * total))
     likely = write_table(pairs.join(sketch_a, "a").join(sketch_b, "b").where(plausible).select("a", "b"), "candidates")
-    wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(wanted, "id", "left_semi")
+    wanted = write_table(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), "wanted")
+    texts = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+             .join(_sent_if_small(wanted), "id", "left_semi"))
     full = write_table(texts.select("id", shingles("text").alias("shingles")), "shingles")
-    both = (likely.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+    both = (full.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")).join(_sent_if_small(likely), "a")
             .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
     return both.where(_similar(F.size(F.array_intersect("of_a", "of_b")), F.size("of_a"), F.size("of_b"), bands.percent)).select("a", "b")
 

@@ -20,7 +20,6 @@ import pyarrow as pa
 
 from marquee.llm.words import mix, words
 
-SKETCH_BITS = 1024
 _WEIGHTS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -53,8 +52,13 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
-    """One bit for each residue of the hashes: whether an odd number of shingles has it."""
-    odd = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    """One bit for each residue of the hashes: whether an odd number of shingles has it.
+
+    The number of bits is the power of two from twice to four times the size of
+    the set, at least 512. Half as many bits are the exclusive or of both halves.
+    """
+    count = max(512, 2 << len(shingles).bit_length())
+    odd = np.bincount((shingles & np.uint64(count - 1)).astype(np.int64), minlength=count) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
