@@ -6,7 +6,8 @@ The join is exact: no link between different texts is missed.
 
 1. One pass over the texts gives each set's parity sketch (see
    ``marquee.llm.shingles``) and its keys. Sets without a common key can't be
-   similar. Most keys occur once and are dropped right after the shuffle.
+   similar. Most keys occur once and are dropped right after the shuffle, and
+   each text leaves out the most common ones that it can spare.
 2. Equal sets are linked through a digest of the set.
 3. Under each shared key, every text is compared with the first one only. That
    is enough for almost all copies, and linear in the size of a group.
@@ -35,7 +36,8 @@ _ROWS = 500
 _SALTS = 1024
 #: Tables of up to so many ids or pairs of ids (16 MB) are sent to every task.
 _MOST_SENT = 1_000_000
-_ABOUT = pa.struct([("size", pa.int32()), ("digest", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))])
+_ABOUT = pa.struct([("size", pa.int32()), ("digest", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64())),
+                    ("spare", pa.list_(pa.int32())), ("own", pa.int32())])
 
 
 def _sketches(docs: DataFrame, id_col: str, text_col: str, width: int, bands: SizeBands) -> DataFrame:
@@ -50,10 +52,12 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, width: int, bands: Si
                 keys, owners, about = [], [], []
                 for i, shingles in enumerate(shingle_sets(batch.column(1), width)):
                     digest = np.array([np.bitwise_xor.reduce(shingles), shingles.sum(dtype=np.uint64)], np.uint64).view(np.int64)
-                    about.append({"size": len(shingles), "digest": digest, "bits": parity_bits(shingles) if len(shingles) else None})
+                    found, spare = bands.keys(shingles)
+                    about.append({"size": len(shingles), "digest": digest, "spare": spare, "own": bands.band(len(shingles)) & 1,
+                                  "bits": parity_bits(shingles) if len(shingles) else None})
                     if digest.tobytes() not in seen:  # of equal sets in a batch one needs keys
                         seen.add(digest.tobytes())
-                        keys.append(bands.keys(shingles).view(np.int64))
+                        keys.append(found.view(np.int64))
                         owners.append(np.full(len(keys[-1]), i))
                 # Rows about a set need no key; theirs only spreads them evenly.
                 spread = mix(np.array([a["digest"][0] for a in about]).view(np.uint64) + np.arange(len(about), dtype=np.uint64)).view(np.int64)
@@ -66,7 +70,24 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, width: int, bands: Si
                         ["key", "id", "about"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(
-        sketch, "key long, id long, about struct<size: int, digest: array<bigint>, bits: array<bigint>>")
+        sketch, "key long, id long, about struct<size: int, digest: array<bigint>, bits: array<bigint>, spare: array<int>, own: int>")
+
+
+def _without_spare_keys(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """(key, id, first) without the most common keys that each text can spare.
+
+    A key also needs a text whose own size band it is for: two texts that both
+    have it as the smaller partner meet in their own band.
+    """
+    about = sets.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(F.struct("spare", "own")).alias("about"))
+    order, under_key = Window.partitionBy("id", "odd").orderBy(F.desc("holders"), "key"), Window.partitionBy("key")
+    return (shared.withColumn("odd", F.col("key").bitwiseAND(F.lit(1)).cast("int"))
+            .withColumn("place", F.row_number().over(order))
+            .join(about, "id").where(F.col("place") > F.element_at("about.spare", F.col("odd") + 1))
+            .select("key", "id", (F.col("odd") == F.col("about.own")).alias("own"))
+            .withColumn("first", F.min("id").over(under_key)).withColumn("last", F.max("id").over(under_key))
+            .withColumn("useful", F.max("own").over(under_key))
+            .where((F.col("first") < F.col("last")) & F.col("useful")).select("key", "id", "first"))
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:
@@ -97,21 +118,20 @@ def _similar(common: Column, size_a: Column, size_b: Column, percent: int) -> Co
     return 100 * common >= percent * (size_a + size_b - common)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, text_col: str, width: int,
-              bands: SizeBands) -> DataFrame:
-    """The pairs (a, b) of ids whose shingle sets are similar enough."""
+def _plausible(percent: int) -> Column:
+    """Whether sizes and parity bits of the sets a and b allow that they are similar."""
+    # Sets that differ in d of n shingles in all have (n - d) / 2 in common.
+    return (_similar(F.least("size_a", "size_b"), F.col("size_a"), F.col("size_b"), percent)
+            & ((100 + percent) * _bits_unlike("bits_a", "bits_b") <= (100 - percent) * (F.col("size_a") + F.col("size_b"))))
+
+
+def _verified(likely: DataFrame, docs: DataFrame, id_col: str, text_col: str, width: int, bands: SizeBands) -> DataFrame:
+    """Those of a table of pairs (a, b) of ids whose shingle sets are similar enough."""
 
     @F.arrow_udf("array<long>")
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([s.view(np.int64) for s in shingle_sets(texts, width)], pa.list_(pa.int64()))
 
-    sketch_a = sets.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("bits").alias("bits_a"))
-    sketch_b = sets.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("bits").alias("bits_b"))
-    total = F.col("size_a") + F.col("size_b")
-    # Sets of n shingles that differ in d have (n - d) / 2 in common at most.
-    plausible = (_similar(F.least("size_a", "size_b"), F.col("size_a"), F.col("size_b"), bands.percent)
-                 & ((100 + bands.percent) * _bits_unlike("bits_a", "bits_b") <= (100 - bands.percent) * total))
-    likely = write_table(pairs.join(sketch_a, "a").join(sketch_b, "b").where(plausible).select("a", "b"), "candidates")
     wanted = write_table(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), "wanted")
     texts = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
              .join(_sent_if_small(wanted), "id", "left_semi"))
@@ -138,26 +158,31 @@ def similar_text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     under_key = Window.partitionBy("key")
     rows = (_sketches(docs, id_col, text_col, width, bands)
             .withColumn("first", F.min("id").over(under_key)).withColumn("last", F.max("id").over(under_key))
+            .withColumn("holders", F.count(F.lit(1)).over(under_key))
             .where(F.col("about").isNotNull() | (F.col("first") < F.col("last"))))
-    found = write_table(rows.select("key", "id", "first", "about"), "sketches")
+    found = write_table(rows.select("key", "id", "holders", "about"), "sketches")
     sets = found.where(F.col("about").isNotNull()).select("id", "about.*")
-    shared = found.where(F.col("about").isNull()).select("key", "id", "first")
+    shared = write_table(_without_spare_keys(found.where(F.col("about").isNull()), sets), "shared")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return _verified(pairs, sets, docs, id_col, text_col, width, bands)
+        return _verified(write_table(pairs.select("a", "b").distinct(), "candidates"), docs, id_col, text_col, width, bands)
+
+    def side(x: str) -> DataFrame:
+        return sets.select(F.col("id").alias(x), F.col("size").alias(f"size_{x}"), F.col("bits").alias(f"bits_{x}"))
 
     to_first = shared.where(F.col("id") != F.col("first")).select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    to_first = to_first.join(side("a"), "a").join(side("b"), "b").where(_plausible(percent))
     links = write_table(verified(to_first).unionByName(_equal_sets(sets).toDF("a", "b")), "similar")
     classes = connected_components(links, "a", "b")
-    placed = (shared.select("key", "id").join(classes.withColumnRenamed("node", "id"), "id", "left")
-              .select("key", "id", F.coalesce("component", "id").alias("component")))
-    split = write_table(placed.withColumn("low", F.min("component").over(under_key)).withColumn("high", F.max("component").over(under_key))
-                        .where(F.col("low") < F.col("high")).select("key", "id", "component"), "split")
-    other = split.toDF("key", "b", "component_b")
-    across = (split.withColumnRenamed("id", "a").join(other, "key").where(F.col("component") < F.col("component_b"))
-              .select("a", "b").distinct())
-    more = verified(across)
-    classes = connected_components(links.unionByName(more), "a", "b")
+    under_key = Window.partitionBy("key")
+    split = write_table(
+        shared.select("key", "id").join(classes.withColumnRenamed("node", "id"), "id", "left")
+        .select("key", "id", F.coalesce("component", "id").alias("class"))
+        .withColumn("low", F.min("class").over(under_key)).withColumn("high", F.max("class").over(under_key))
+        .where(F.col("low") < F.col("high")).select("key", "id", "class"), "split")
+    left, right = [split.toDF("key", x, f"class_{x}").join(side(x), x) for x in "ab"]
+    across = left.join(right, (left["key"] == right["key"]) & (F.col("class_a") < F.col("class_b")) & _plausible(percent))
+    classes = connected_components(links.unionByName(verified(across)), "a", "b")
     return (sets.join(classes.withColumnRenamed("node", "id"), "id", "left")
             .select(F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id")))

@@ -11,6 +11,10 @@ compared.
 How many shingles may differ depends on the sizes of both sets, so sizes are
 cut into bands, each with its own number of parts. A set gives keys for the
 band of its own size and, as the smaller partner, for the next one.
+
+There are somewhat more parts than needed, so similar sets share several keys.
+Each set can then leave out its most common keys, those that come from
+passages which many texts share, and still meets every similar set.
 """
 
 from __future__ import annotations
@@ -77,25 +81,36 @@ class SizeBands:
         """How many shingles may differ between similar sets with so many in all."""
         return (100 - self.percent) * total // (100 + self.percent)
 
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """The keys of which similar sets share at least one."""
-        n = len(shingles)
+    def band(self, size: int) -> int:
+        return int(np.searchsorted(self.bounds, size, "right")) - 1
+
+    def keys(self, shingles: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """The keys of which similar sets share at least one, and how many more than one.
+
+        Keys of even bands are even and those of odd bands odd; the second result
+        has a number for either. A set can do without so many of its keys if every
+        set leaves out those that come first in one common order.
+        """
+        n, spare = len(shingles), [0, 0]
         if not n:
-            return np.zeros(0, np.uint64)
-        band = int(np.searchsorted(self.bounds, n, "right")) - 1
-        found = [self._band_keys(shingles, band)]
-        if 100 * n >= self.percent * int(self.bounds[band + 1]):
-            found.append(self._band_keys(shingles, band + 1))
-        return np.concatenate(found)
-
-    def _band_keys(self, shingles: np.ndarray, band: int) -> np.ndarray:
+            return np.zeros(0, np.uint64), spare
+        band = self.band(n)
+        found = []
+        for b in (band, band + 1) if 100 * n >= self.percent * int(self.bounds[band + 1]) else (band,):
+            keys, spare[b & 1] = self._band_keys(shingles, b)
+            found.append(keys)
+        return np.concatenate(found), spare
+
+    def _band_keys(self, shingles: np.ndarray, band: int) -> tuple[np.ndarray, int]:
         different = self.most_different(2 * (int(self.bounds[band + 1]) - 1))
-        parts = different + 1 + (different and 2 + different // 8)
+        parts = different + 1 + (different and 2 + different // 6)
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         begin = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
         number, value = part[begin], np.bitwise_xor.reduceat(shingles, begin)
-        if len(begin) <= different:
+        spare = len(begin) - different - 1
+        if spare < 0:
             # Too few parts hold anything: the equal part may be an empty one.
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), number)
             number, value = np.concatenate((number, empty)), np.concatenate((value, np.zeros(len(empty), np.uint64)))
-        return mix(value + _WEIGHTS[1] * (number + np.uint64(band << 32)))
+        keys = mix(value + _WEIGHTS[1] * (number + np.uint64(band << 32)))
+        return keys & ~np.uint64(1) | np.uint64(band & 1), max(0, spare)
