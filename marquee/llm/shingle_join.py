@@ -162,7 +162,7 @@ def similar_text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .where(F.col("about").isNotNull() | (F.col("first") < F.col("last"))))
     found = write_table(rows.select("key", "id", "holders", "about"), "sketches")
     sets = found.where(F.col("about").isNotNull()).select("id", "about.*")
-    shared = write_table(_without_spare_keys(found.where(F.col("about").isNull()), sets), "shared")
+    shared = write_table(_without_spare_keys(found.where(F.col("about").isNull()).drop("about"), sets), "shared")
 
     def verified(pairs: DataFrame) -> DataFrame:
         return _verified(write_table(pairs.select("a", "b").distinct(), "candidates"), docs, id_col, text_col, width, bands)
