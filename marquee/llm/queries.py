@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import language_id, licenses, packing, quality, shingle_join
+from marquee.llm import language_id, licenses, main_text, packing, piece_dropout, quality, shingle_join
 from marquee.sources.tables import read_table
 
 
@@ -47,3 +47,17 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Classes of documents that share at least 80% of their five-word shingles."""
     return shingle_join.similar_text_classes(read_table(spark, tables, "documents"))
+
+
+def page_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.main_text(read_table(spark, tables, "pages"))
+
+
+def varied_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document as subword pieces under merge dropout, and whether they decode to its text."""
+    model = piece_dropout.default_model_path()
+    docs = read_table(spark, tables, "documents")
+    pieces = docs.select("doc_id", "text", piece_dropout.encode_pieces(F.col("text"), F.xxhash64("doc_id"), model).alias("pieces"))
+    return pieces.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
+                         (piece_dropout.decode_pieces(F.col("pieces"), model) == F.col("text")).alias("lossless"))
