@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 VARIANTS = 4
 _SPACE = "▁"
+#: Stands for the space mark where a text itself holds it; no text holds this.
+_OWN_MARK = "\ud800"
 _REMEMBERED = 300_000
 _WORDS = re.compile(r"\n| *[^ \n]+| +")
 _MASK = (1 << 64) - 1
@@ -54,7 +56,7 @@ class PieceCodec:
         self.known: dict[tuple[str, int], list[int]] = {}
 
     def _merge(self, word: str, key: int, limit: int) -> list[int]:
-        parts: list[str | None] = [c for c in word.replace(_SPACE, "\0").replace(" ", _SPACE)]
+        parts: list[str | None] = [c for c in word.replace(_SPACE, _OWN_MARK).replace(" ", _SPACE)]
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         agenda: list[tuple[float, int, int, str]] = []
 
@@ -88,7 +90,7 @@ class PieceCodec:
         for part in parts:
             if part is not None:
                 number = self.ids.get(part)
-                found += [number] if number is not None else [self.bytes[b] for b in part.replace("\0", _SPACE).encode()]
+                found += [number] if number is not None else [self.bytes[b] for b in part.replace(_OWN_MARK, _SPACE).encode()]
         return found
 
     def encode(self, text: str, dropout: float = 0.0, seed: int = 0, start: int = 0) -> list[int]:

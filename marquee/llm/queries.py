@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import language_id, licenses, main_text, packing, piece_dropout, quality, shingle_join
+from marquee.llm import language_id, licenses, main_text, packing, piece_dropout, quality, shingle_join, warc, web_archive
+from marquee.session import fresh_output_dir
 from marquee.sources.tables import read_table
 
 
@@ -61,3 +62,17 @@ def varied_pieces(spark: SparkSession, tables: str) -> DataFrame:
     pieces = docs.select("doc_id", "text", piece_dropout.encode_pieces(F.col("text"), F.xxhash64("doc_id"), model).alias("pieces"))
     return pieces.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
                          (piece_dropout.decode_pieces(F.col("pieces"), model) == F.col("text")).alias("lossless"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every web page written to WARC archives and read back: payload length, digest, and what it repeats."""
+    warc.register(spark)
+    folder = fresh_output_dir(spark, "archives")
+    web_archive.archive_records(read_table(spark, tables, "pages")).write.format("warc").mode("append").save(folder)
+    records = spark.read.format("warc").load(folder)
+    stored = F.col("record_type") == "response"
+    return records.select(
+        F.col("record_id").cast("long").alias("page_id"),
+        F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(stored, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", F.col("refers_to").cast("long").alias("refers_to"))
