@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import language_id, licenses, main_text, packing, piece_dropout, quality, shingle_join, warc, web_archive
+from marquee.llm import (
+    language_id, licenses, main_text, packing, piece_dropout, quality, shingle_join, sorted_lists, vector_links, warc, web_archive)
+from marquee.llm.vector_columns import finite
 from marquee.session import fresh_output_dir
 from marquee.sources.tables import read_table
 
@@ -76,3 +78,16 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
         F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
         F.when(stored, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
         "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def similar_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Classes of embeddings of one label with a cosine of at least 0.93."""
+    return vector_links.similar_vectors(read_table(spark, tables, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others, in whole 256ths."""
+    rows = read_table(spark, tables, "embeddings").where(finite(F.col("embedding")))
+    rows = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"))
+    found = sorted_lists.top_inner_products(rows.where(F.col("vec_id") % 50 == 0), rows, "vec_id", "vector", k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
