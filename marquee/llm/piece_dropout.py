@@ -26,7 +26,7 @@ VARIANTS = 4
 _SPACE = "▁"
 #: Stands for the space mark where a text itself holds it; no text holds this.
 _OWN_MARK = "\ud800"
-_REMEMBERED = 300_000
+_REMEMBERED = 80_000
 _WORDS = re.compile(r"\n| *[^ \n]+| +")
 _MASK = (1 << 64) - 1
 
@@ -53,7 +53,9 @@ class PieceCodec:
             raise ValueError("the model has no piece for each byte")
         self.texts = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(_SPACE, " ").encode()
                       for i, p in enumerate(self.pieces)]
-        self.known: dict[tuple[str, int], list[int]] = {}
+        self.setting = None
+        self.known: list[dict[str, list[int]]] = []
+        self.older: list[dict[str, list[int]]] = []
 
     def _merge(self, word: str, key: int, limit: int) -> list[int]:
         parts: list[str | None] = [c for c in word.replace(_SPACE, _OWN_MARK).replace(" ", _SPACE)]
@@ -95,15 +97,21 @@ class PieceCodec:
 
     def encode(self, text: str, dropout: float = 0.0, seed: int = 0, start: int = 0) -> list[int]:
         """The piece ids of a text; ``start`` shifts which variant each word gets."""
-        limit, found, known = int(dropout * (1 << 32)), [], self.known
+        limit, found = int(dropout * (1 << 32)), []
+        if self.setting != (seed, limit):
+            self.setting, self.known, self.older = (seed, limit), *([{} for _ in range(VARIANTS)] for _ in range(2))
         for i, word in enumerate(_WORDS.findall(" " + text), start):
-            variant = i % VARIANTS if limit else -1
-            ids = known.get((word, variant, seed, limit))
+            variant = i % VARIANTS if limit else 0
+            known = self.known[variant]
+            ids = known.get(word)
             if ids is None:
-                if len(known) >= _REMEMBERED:
-                    known.clear()
-                key = (seed * 0xC2B2AE3D27D4EB4F + variant * 0x165667B19E3779F9) & _MASK
-                ids = known[word, variant, seed, limit] = self._merge(word, key, limit)
+                if len(known) >= _REMEMBERED:  # forget the words not met since this happened last
+                    self.older[variant], self.known[variant] = known, {}
+                    known = self.known[variant]
+                ids = self.older[variant].get(word)
+                if ids is None:
+                    ids = self._merge(word, (seed * 0xC2B2AE3D27D4EB4F + variant * 0x165667B19E3779F9) & _MASK, limit)
+                known[word] = ids
             found += ids
         return found
 
