@@ -71,7 +71,7 @@ def depth_sweep(train: DataFrame, valid: DataFrame, depths: Sequence[int] = rang
 
 def tree_grid_search(train: DataFrame, id_col: str, bins: Sequence[int] = (12, 13, 14),
                      depths: Sequence[int] = range(2, 11), folds: int = 5, fold_seed: int = 54321,
-                     seed: int = 12345, parallelism: int = 16):
+                     seed: int = 12345, parallelism: int = 4):
     """Five-fold search over maxBins x maxDepth by exact area under the ROC
     curve of the class-1 probability. Returns (refitted best model, table
     max_bins, max_depth, metric, is_best); ties go to the smaller depth,

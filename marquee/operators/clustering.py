@@ -98,8 +98,11 @@ def silhouette_expr(features: Sequence[str], stats: list, cluster: str = "cluste
 
 def mean_silhouette(assigned: DataFrame, features: Sequence[str], cluster: str = "cluster") -> DataFrame:
     """One row: the mean silhouette, null with fewer than two clusters."""
-    stats = cluster_sums(assigned, features, cluster)
     spark = assigned.sparkSession
+    means = assigned.agg(*[F.avg(c).alias(c) for c in features]).first()
+    # Distances from sums of squares lose digits far from the origin.
+    assigned = assigned.withColumns({c: F.col(c) - F.lit(means[c] or 0.0) for c in features})
+    stats = cluster_sums(assigned, features, cluster)
     if len(stats) < 2:
         return spark.createDataFrame([(None,)], "silhouette double")
     return assigned.agg(F.avg(silhouette_expr(features, stats, cluster)).alias("silhouette"))

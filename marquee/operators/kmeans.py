@@ -81,11 +81,6 @@ def fit(points: DataFrame, dims: Sequence[str], centres: Centres, rounds: int,
         update: str = "mean") -> tuple[Centres, list[int]]:
     """Exactly ``rounds`` rounds of assign + update, no convergence test.
 
-    A round maps centres to centres deterministically, so a round whose
-    output equals its input exactly (same centres, same counts) is a fixed
-    point: every later round would reproduce it. The loop ends there, with
-    the result that running the remaining rounds would give.
-
     The points are persisted for the loop and released afterwards; each
     round plans afresh from the persisted points, so lineage stays flat.
     Returns the final centres and the counts of the last round.
@@ -95,11 +90,7 @@ def fit(points: DataFrame, dims: Sequence[str], centres: Centres, rounds: int,
         counts = None
         for _ in range(rounds):
             means = cluster_means(assign(src, dims, centres, []), dims)
-            new, new_counts = updated_centres(centres, means, update)
-            fixed = new == centres and new_counts == counts
-            centres, counts = new, new_counts
-            if fixed:
-                break
+            centres, counts = updated_centres(centres, means, update)
         if counts is None:
             counts = [0] * len(centres)
     finally:

@@ -95,8 +95,9 @@ def roc_area(scored: DataFrame, score: str | Column = "score", label: str | Colu
     g = score_groups(scored, score, label, buckets)
     before = F.col("cum_p") - F.col("p")
     sums = g.agg(
-        F.sum(F.col("n") * before).alias("s0"),
-        F.sum(F.col("n") * F.col("p")).alias("np"),
+        # About positives times negatives, which 64-bit integers don't hold at scale.
+        F.sum(F.col("n").cast("double") * before).alias("s0"),
+        F.sum(F.col("n").cast("double") * F.col("p")).alias("np"),
         F.sum("p").alias("pos"), F.sum("n").alias("neg"))
     pn = F.col("pos").cast("double") * F.col("neg").cast("double")
     rows = F.array(*[
@@ -118,15 +119,17 @@ def roc_area_binned(scored: DataFrame, score: str | Column = "score", label: str
     probs = [i / max_thresholds for i in range(1, max_thresholds)]
     cuts = sorted(set(src.approxQuantile("score", probs, 1.0 / (4 * max_thresholds))))
     from pyspark.ml.feature import Bucketizer
-    splits = [float("-inf")] + [c for c in cuts if c not in (float("-inf"), float("inf"))] + [float("inf")]
-    binned = Bucketizer(splits=splits, inputCol="score", outputCol="bin", handleInvalid="keep").transform(src)
+    cuts = [c for c in cuts if c not in (float("-inf"), float("inf"))]
+    splits = [float("-inf"), *cuts, float("inf")]
+    binned = (Bucketizer(splits=splits, inputCol="score", outputCol="bin", handleInvalid="keep").transform(src)
+              if cuts else src.withColumn("bin", F.lit(0.0)))
     bins = binned.groupBy("bin").agg(F.count_if(F.col("label") == 1).alias("p"),
                                      F.count_if(F.col("label") == 0).alias("n"),
                                      F.count(F.lit(1)).alias("rows"))
     # At most max_thresholds rows: an ordered window over them is tiny.
     w = Window.orderBy(F.col("bin").desc()).rowsBetween(Window.unboundedPreceding, -1)
     acc = bins.withColumn("above", F.coalesce(F.sum("p").over(w), F.lit(0)))
-    sums = acc.agg(F.sum(F.col("n") * (F.col("above") + F.lit(0.5) * F.col("p"))).alias("s"),
+    sums = acc.agg(F.sum(F.col("n").cast("double") * (F.col("above") + F.lit(0.5) * F.col("p"))).alias("s"),
                    F.sum("p").alias("pos"), F.sum("n").alias("neg"), F.count(F.lit(1)).alias("bins"),
                    F.sum("rows").alias("rows"))
     auc = F.try_divide(F.col("s"), F.col("pos").cast("double") * F.col("neg").cast("double"))

@@ -21,7 +21,10 @@ from marquee.session import checkpoint_dir
 def _range_bucket(df: DataFrame, col: str, buckets: int, out: str) -> DataFrame:
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(df.approxQuantile(col, probs, 1.0 / (4 * buckets)))) if buckets > 1 else []
-    splits = [float("-inf")] + [c for c in cuts if c not in (float("-inf"), float("inf"))] + [float("inf")]
+    cuts = [c for c in cuts if c not in (float("-inf"), float("inf"))]
+    if not cuts:  # no rows, or one value only
+        return df.withColumn(out, F.lit(0))
+    splits = [float("-inf"), *cuts, float("inf")]
     tmp = f"{out}_src"
     casted = df.withColumn(tmp, F.col(col).cast("double"))
     return (Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")

@@ -53,7 +53,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def best_raw_fit(data: DataFrame, k: int = 5, restarts: int = RESTARTS, seed: int = SEED,
-                 polish_rounds: int = 200) -> dict:
+                 polish_rounds: int = 2000) -> dict:
     """The lowest-cost of ``restarts`` seeded k-means fits on raw features
     (each at most 20 rounds). If that fit stopped at the round limit before
     converging, it continues from its centres until no centre moves more
@@ -77,6 +77,8 @@ def finish_best(data: DataFrame, results: list[dict], k: int, polish_rounds: int
         # Finish the chosen fit: its centres must be the means of their rows.
         more = Fit("raw", k, best["seed"], centres=[list(c) for c in best["centres"]])
         best = fit_many(data, {"raw": FEATURES}, KEY, [more], max_iter=polish_rounds, silhouette=False)[0]
+        if not best["converged"]:
+            raise RuntimeError(f"k-means has not converged after {polish_rounds} more rounds")
     return best
 
 
@@ -119,16 +121,14 @@ def cluster_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_measurements_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the k sweep, take k = 5 on raw features (the best of the
-    sweep's own ten k = 5 raw fits, the same fits as cluster_fit_predict)
-    and export each row's cluster as a letter in headerless ``id,letter``
+    """Write the k sweep, then fit k = 5 on raw features and export each row's cluster as a letter in headerless ``id,letter``
     CSV."""
     out = output_dir or fresh_output_dir(spark, "cluster_measurements")
     data = spread(_both_spaces(spark, tables_dir)).persist()
     try:
         results = _sweep_runs(spark, data)
         _sweep_table(spark, results).write.mode("errorifexists").parquet(f"{out}/k_sweep")
-        best = finish_best(data.select(KEY, *FEATURES), results, 5)
+        best = best_raw_fit(data.select(KEY, *FEATURES), 5)
     finally:
         data.unpersist()
     assigned = clustering.assign_to_centres(complete_measurements(spark, tables_dir), FEATURES,

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HEADER = "movieId,title,genres"
-FIELD = r'("(?:[^"]|"")*"|[^",]*)'
-RECORD = rf"^{FIELD},{FIELD},{FIELD}$"
+#: Possessive, so that a field of any length is matched without backtracking.
+FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+RECORD = rf"\A{FIELD},{FIELD},{FIELD}\z"
 
 
 def _unquote_col(name: str) -> Column:
@@ -33,7 +34,7 @@ def classify_catalog_lines(lines: DataFrame) -> DataFrame:
                        *[F.regexp_extract(line, RECORD, i).alias(f"_f{i}") for i in (1, 2, 3)])
     fields = raw.select("file_name", "line_no", "line", "_m",
                         *[_unquote_col(f"_f{i}").alias(f"_v{i}") for i in (1, 2, 3)])
-    id_ok = F.col("_v1").rlike(r"^[0-9]+$") & F.col("_v1").try_cast("bigint").isNotNull()
+    id_ok = F.col("_v1").rlike(r"\A[0-9]+\z") & F.col("_v1").try_cast("bigint").isNotNull()
     kind = (F.when(line == F.lit(HEADER), F.lit("header"))
             .when(line == F.lit(""), F.lit("blank"))
             .when(F.col("_m") & id_ok, F.lit("valid"))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from marquee.functions.times import utc_from_epoch_seconds
 
 HEADER = "userId,movieId,rating,timestamp"
-UNSIGNED = r"^[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+UNSIGNED = r"\A[0-9]+\z"
+DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 REASONS = ("field_count", "bad_user_id", "bad_movie_id", "bad_rating", "rating_out_of_range", "bad_timestamp")
 
 

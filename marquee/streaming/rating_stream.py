@@ -49,12 +49,10 @@ def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
         _strip_scheme(F.col("_metadata.file_path")).alias("path"), F.col("value"))
     root = _strip_scheme(landing_dir)
     rel = F.regexp_replace(F.col("path"), "^/*" + _regex_quote(root.lstrip("/")) + "/", "")
-    pieces = F.split(F.col("value"), "\n", -1)
-    exploded = files.select(rel.alias("file_name"), F.col("value"), F.posexplode(pieces).alias("pos", "line"))
     # A final newline ends the last line; it does not start an empty one.
-    trailing = (F.col("pos") == F.size(F.split(F.col("value"), "\n", -1)) - 1) & (F.col("line") == "") \
-        & F.col("value").endswith("\n")
-    return exploded.where(~trailing).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    pieces = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
+    return (files.where(F.col("value") != "").select(rel.alias("file_name"), F.posexplode(pieces).alias("pos", "line"))
+            .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
 
 
 def _regex_quote(text: str) -> str:
