@@ -115,7 +115,7 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
         raise ValueError(f"{len(languages)} languages are labelled; at most {max_languages} can be learned")
     if not languages:
         return LanguageModel([UNKNOWN], np.zeros((1, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32), np.ones(1))
-    vectors = np.stack([np.asarray(v, np.float32) for v in rows["vector"].to_pylist()])
+    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
     idf = (np.log((1 + len(vectors)) / (1 + (vectors > 0).sum(axis=0))) + 1).astype(np.float32)
     vectors = _scaled(vectors * idf)
     owners, centroids, floor = [], [], []

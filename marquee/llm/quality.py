@@ -63,16 +63,17 @@ def _hinge_by_dual_descent(rows: list[np.ndarray], scale: np.ndarray, y: np.ndar
                            rounds: int) -> np.ndarray:
     """Minimise |w|^2 / 2 + sum cost * max(0, 1 - y w.x) over one dual variable at a time."""
     w, alpha = np.zeros(len(scale)), np.zeros(len(rows))
-    values = [scale[r] for r in rows]
-    squares = np.array([v @ v for v in values])
+    squares = np.array([(scale[r] ** 2).sum() for r in rows])
     random = np.random.default_rng(7)
     for _ in range(rounds):
         for i in random.permutation(len(rows)):
             if squares[i] > 0:
-                gradient = y[i] * (w[rows[i]] @ values[i]) - 1
+                held = rows[i]
+                values = scale[held]
+                gradient = y[i] * (w[held] @ values) - 1
                 new = min(max(alpha[i] - gradient / squares[i], 0.0), cost[i])
                 if new != alpha[i]:
-                    w[rows[i]] += (new - alpha[i]) * y[i] * values[i]
+                    w[held] += (new - alpha[i]) * y[i] * values
                     alpha[i] = new
     return w * scale
 
@@ -116,14 +117,16 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     y = np.where(np.array(table["label"].to_pylist(), int) > 0, 1.0, -1.0)
     if not (y > 0).any() or not (y < 0).any():
         return QualityModel(np.zeros(DIMENSIONS), 0.0, 30.0 * (y[0] if len(y) else 0.0))
-    dense = np.stack([np.unpackbits(np.frombuffer(b, np.uint8))[:DIMENSIONS] for b in table["held"].to_pylist()])
-    good, bad = 1 + dense[y > 0].sum(axis=0, dtype=float), 1 + dense[y < 0].sum(axis=0, dtype=float)
+    rows = [np.flatnonzero(np.unpackbits(np.frombuffer(b.as_buffer(), np.uint8))).astype(np.int32)
+            for b in table["held"].combine_chunks()]
+    good, bad = np.ones(DIMENSIONS), np.ones(DIMENSIONS)
+    for held, label in zip(rows, y, strict=True):
+        (good if label > 0 else bad)[held] += 1
     ratio = np.log(good / (2 + (y > 0).sum())) - np.log(bad / (2 + (y < 0).sum()))
     ratio[_CONSTANT] = 1.0
-    rows = [np.flatnonzero(x) for x in dense]
     balanced = np.where(y > 0, 0.5 / (y > 0).mean(), 0.5 / (y < 0).mean()) * cost
     weights = _hinge_by_dual_descent(rows, ratio, y, balanced, rounds)
-    slope, shift = _logistic(dense @ weights, y)
+    slope, shift = _logistic(np.array([weights[r].sum() for r in rows]), y)
     return QualityModel(weights, slope, shift)
 
 
