@@ -6,6 +6,7 @@ import os
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,7 +122,21 @@ def test_pieces_decode_to_the_text(spark):
     varied = docs.select("text", piece_dropout.encode_pieces(F.col("text"), F.col("doc_id"), path, 0.3, 5).alias("p"))
     rows = varied.select("text", "p", piece_dropout.decode_pieces(F.col("p"), path).alias("back")).collect()
     assert all(r.text == r.back for r in rows)
-    assert rows[-1].p != codec.encode(STORY) and rows[-1].p == codec.encode(STORY, 0.3, 5, (len(texts) - 1) % piece_dropout.VARIANTS)
+    assert rows[-1].p != codec.encode(STORY) and rows[-1].p == codec.encode(STORY, 0.3, 5, len(texts) - 1)
+    assert codec.encode(STORY, 1.0) == [codec.characters[ord(c)] for c in " " + STORY]
+
+
+def test_pieces_of_long_words_and_texts(spark, monkeypatch):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    codec = piece_dropout.PieceCodec(piece_dropout.default_model_path())
+    texts = [*ODD[1:], STORY, "the" * 21, "the" * 22, "é漢" * 200, "a b  c\n" * 500]
+    side_by_side = [codec.encode(t, 0.2, 1, i) for i, t in enumerate(texts)]
+    assert [codec.decode(np.array(p)) for p in side_by_side] == texts
+    monkeypatch.setattr(piece_dropout, "_BLOCK", 50)
+    assert [codec.encode(t, 0.2, 1, i) for i, t in enumerate(texts)] == side_by_side
+    monkeypatch.setattr(piece_dropout, "LONG_WORD", 1)  # now each word goes through the heap
+    assert [codec.encode(t, 0.2, 1, i) for i, t in enumerate(texts)] == side_by_side
 
 
 def test_main_text_of_pages(spark):
