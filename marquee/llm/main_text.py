@@ -33,6 +33,7 @@ _APART = {"nav", "header", "footer", "aside", "form", "button", "select", "dialo
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
            "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "del"}
+_LARGE_HOSTS = 200_000
 #: Words in a class, id or role that mark an element as something beside the main text.
 _APART_NAMES = {
     "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -128,7 +129,9 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     Character references are decoded; white space within a block becomes one
     space; blocks are joined in page order by one space. A null or empty page
     has an empty text. Every row gives one row; rows with a null url form a
-    host of their own. Other columns of ``pages`` are ignored.
+    host of their own. Other columns of ``pages`` are ignored. Hosts of more than
+    ``group_pages`` pages are cut into groups of about that size (of a
+    200,000th of all pages, if that is more).
     """
     kind, url_kind = (pages.schema[c].dataType.simpleString() for c in (id_col, url_col))
 
@@ -148,9 +151,12 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     parsed = (pages.select(id_col, url_col, html_col).mapInArrow(
         parse, f"id {kind}, url {url_kind}, article string, around array<struct<text: string, apart: boolean>>")
         .withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/]*://([^/?#]*)", 1)), F.lit(""))))
-    hosts = (pages.select(F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^:/]*://([^/?#]*)", 1)), F.lit("")).alias("host"))
-             .groupBy("host").agg(F.ceil(F.count(F.lit(1)) / group_pages).alias("groups")))
-    dealt = parsed.join(hosts, "host").withColumn("part", F.pmod(F.xxhash64("id", "url"), F.col("groups")))
+    hosts = pages.select(F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^:/]*://([^/?#]*)", 1)), F.lit("")).alias("host"))
+    group = max(group_pages, hosts.count() // _LARGE_HOSTS)
+    # Each of these hosts has more than group pages, so there are at most _LARGE_HOSTS of them to send to all tasks.
+    large = hosts.groupBy("host").count().where(F.col("count") > group).select("host", F.ceil(F.col("count") / group).alias("groups"))
+    dealt = parsed.join(F.broadcast(large), "host", "left").withColumn(
+        "part", F.pmod(F.xxhash64("id", "url"), F.coalesce("groups", F.lit(1))))
 
     def unique_runs(group: pd.DataFrame) -> pd.DataFrame:
         numbers: dict[str, int] = {}
