@@ -49,7 +49,7 @@ def precision_recall_fbeta(confusion: DataFrame, beta: float = 0.2) -> DataFrame
 
 
 def score_groups(scored: DataFrame, score: str | Column = "score",
-                 label: str | Column = "label", buckets: int = 64) -> DataFrame:
+                 label: str | Column = "label", buckets: int | None = None) -> DataFrame:
     """Distinct scores in descending order with positives, negatives and
     their running totals: (score, p, n, position, cum_p, cum_n)."""
     y = _c(label)
@@ -59,7 +59,7 @@ def score_groups(scored: DataFrame, score: str | Column = "score",
 
 
 def roc_curve(scored: DataFrame, score: str | Column = "score", label: str | Column = "label",
-              buckets: int = 64) -> DataFrame:
+              buckets: int | None = None) -> DataFrame:
     """ROC points (mode, seq, fpr, tpr) under three tie treatments.
 
     Mode 0 (pessimistic) steps right then up within a tie group, mode 1
@@ -89,7 +89,7 @@ def roc_curve(scored: DataFrame, score: str | Column = "score", label: str | Col
 
 
 def roc_area(scored: DataFrame, score: str | Column = "score", label: str | Column = "label",
-             buckets: int = 64) -> DataFrame:
+             buckets: int | None = None) -> DataFrame:
     """Exact trapezoid area for modes 0, 1 and 2:
     sum over score groups of n_i * (TP_{i-1} + w * p_i) / (P * N), w = 0, 1/2, 1."""
     g = score_groups(scored, score, label, buckets)
@@ -192,7 +192,7 @@ def align_predictions(a: DataFrame, b: DataFrame, id_col: str, label: str = "lab
 
 def prediction_profile(scored: DataFrame, id_col: str, features: Sequence[str],
                        prediction: str = "prediction", label: str = "label",
-                       partitions: int = 64) -> DataFrame:
+                       partitions: int | None = None) -> DataFrame:
     """Long table (id, feature, position, value, prediction, label): each
     feature beside the prediction and target, rows numbered by target
     ascending then id. Numbering uses a range-partitioned row number, not a

@@ -3,8 +3,9 @@
 A window with no partition key moves every row into one task. These helpers
 split the order into ranges, compute per-range totals (one small row per
 range), turn those into offsets with a tiny window, broadcast the offsets and
-finish each range in parallel. The number of ranges is fixed by a parameter,
-so the broadcast side has a proven size bound.
+finish each range in parallel. Unless the caller names a number of ranges,
+there is one for each ``RANGE_ROWS`` rows, so ranges stay small and the
+broadcast side has one row for each of them.
 """
 
 from __future__ import annotations
@@ -18,6 +19,13 @@ from pyspark.sql import functions as F
 from marquee.session import checkpoint_dir
 
 
+RANGE_ROWS = 500_000
+
+
+def _ranges(df: DataFrame) -> int:
+    return df.count() // RANGE_ROWS + 1
+
+
 def _range_bucket(df: DataFrame, col: str, buckets: int, out: str) -> DataFrame:
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(df.approxQuantile(col, probs, 1.0 / (4 * buckets)))) if buckets > 1 else []
@@ -32,7 +40,7 @@ def _range_bucket(df: DataFrame, col: str, buckets: int, out: str) -> DataFrame:
 
 
 def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
-                   descending: bool = False, buckets: int = 64, prefix: str = "cum_") -> DataFrame:
+                   descending: bool = False, buckets: int | None = None, prefix: str = "cum_") -> DataFrame:
     """Inclusive running sums of ``value_cols`` along ``order_col``.
 
     ``order_col`` must be unique per row (group by it first), so each range
@@ -42,7 +50,7 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
     offsets has at most ``buckets`` rows and is broadcast.
     """
     b = "_range"
-    ranged = _range_bucket(df, order_col, buckets, b)
+    ranged = _range_bucket(df, order_col, buckets or _ranges(df), b)
     totals = ranged.groupBy(b).agg(F.count(F.lit(1)).alias("_rows"),
                                    *[F.sum(c).alias(f"_tot_{c}") for c in value_cols])
     bucket_order = F.col(b).desc() if descending else F.col(b).asc()
@@ -62,7 +70,7 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
         *[F.col(f"total_{c}") for c in value_cols])
 
 
-def global_row_number(df: DataFrame, order_cols: Sequence[str], partitions: int = 64,
+def global_row_number(df: DataFrame, order_cols: Sequence[str], partitions: int | None = None,
                       out: str = "position") -> DataFrame:
     """1-based row number along ``order_cols`` (which must make rows unique).
 
@@ -71,7 +79,7 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str], partitions: int
     each partition is sorted locally and numbered, and a broadcast table of
     per-partition counts (one row per partition) supplies the offsets.
     """
-    ordered = (df.repartitionByRange(partitions, *order_cols)
+    ordered = (df.repartitionByRange(partitions or _ranges(df), *order_cols)
                .sortWithinPartitions(*order_cols)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.session import fresh_output_dir
+from marquee.session import discard_output, fresh_output_dir
 
 BUCKET = "bucket"
 
@@ -43,11 +43,11 @@ def write_bucketed_table(df: DataFrame, path: str, key: Sequence[str], buckets:
                          max_rows_per_file: int = 5_000_000) -> None:
     """Create a table partitioned by a hash bucket of the key.
 
-    Rows are not shuffled into one task per bucket: every task writes its
-    share of each bucket, so writing stays as parallel as the input and
+    Rows are first brought together by bucket, with large buckets split over
+    several tasks, so each bucket gets few files whatever the number of tasks;
     file sizes are capped by ``max_rows_per_file``.
     """
-    (df.withColumn(BUCKET, bucket_of(key, buckets))
+    (df.withColumn(BUCKET, bucket_of(key, buckets)).hint("rebalance", F.col(BUCKET))
        .write.mode("errorifexists").option("maxRecordsPerFile", max_rows_per_file)
        .partitionBy(BUCKET).parquet(path))
 
@@ -69,10 +69,11 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: Sequ
     current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
     merged = latest_per_key(current.drop(BUCKET), staged_batch.drop(BUCKET), key, order, values)
     staging = fresh_output_dir(spark, "merge_staging")
-    (merged.withColumn(BUCKET, bucket_of(key, buckets))
+    (merged.withColumn(BUCKET, bucket_of(key, buckets)).hint("rebalance", F.col(BUCKET))
      .write.mode("errorifexists").partitionBy(BUCKET).parquet(staging))
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    discard_output(spark, staging)  # kept if the swap fails, since it then holds the only whole copy
 
 
 def read_table_without_buckets(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.keyed import keyed_uniform
-from marquee.operators import classification, features, prepare
+from marquee.operators import classification, features, metrics, prepare
 from marquee.plans.readings import KEYED_UNIFORM_SQL
 from marquee.session import fresh_output_dir
 from marquee.sources.tables import read_table
@@ -166,15 +166,15 @@ def write_predictions_csv(spark: SparkSession, tables_dir: str, output_dir: str
     """Write ``id,prediction`` lines for the new specimens (no header) and
     read them back typed."""
     out = output_dir or fresh_output_dir(spark, "specimen_predictions")
-    write_id_value_csv(classify_unlabeled(spark, tables_dir), KEY, "prediction", out)
-    return spark.read.schema(f"{KEY} bigint, prediction double").csv(out)
+    return write_id_value_csv(classify_unlabeled(spark, tables_dir), KEY, "prediction", out)
 
 
 def classify_specimens_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune, refit and score new specimens.
 
     Writes: the depth sweep, the grid search with the chosen tree's depth
-    and node count, the rejected new rows, and headerless ``id,prediction``
+    and node count, its confusion counts, precision, recall and F0.2 on the
+    validation rows, the rejected new rows, and headerless ``id,prediction``
     CSV. Returns (specimen_id, prediction).
     """
     out = output_dir or fresh_output_dir(spark, "classify_specimens")
@@ -189,11 +189,14 @@ def classify_specimens_job(spark: SparkSession, tables_dir: str, output_dir: str
         report = {"depth": refit.depth, "num_nodes": refit.numNodes,
                   "max_depth": refit.getMaxDepth(), "max_bins": refit.getMaxBins()}
         spark.createDataFrame([(json.dumps(report),)], "value string").coalesce(1).write.text(f"{out}/chosen_tree")
+        counts = metrics.binary_confusion(refit.transform(valid))
+        counts.write.mode("errorifexists").parquet(f"{out}/validation_counts")
+        quality = metrics.precision_recall_fbeta(spark.read.parquet(f"{out}/validation_counts"), 0.2)
+        quality.write.mode("errorifexists").parquet(f"{out}/validation_quality")
     finally:
         train.unpersist()
         valid.unpersist()
     new, rejected = prep.encode(read_table(spark, tables_dir, "specimens_unlabeled"))
     rejected.select(KEY).write.mode("errorifexists").parquet(f"{out}/rejected")
     predictions = refit.transform(new).select(KEY, "prediction")
-    write_id_value_csv(predictions, KEY, "prediction", f"{out}/predictions")
-    return predictions
+    return write_id_value_csv(predictions, KEY, "prediction", f"{out}/predictions")

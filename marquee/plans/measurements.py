@@ -134,5 +134,4 @@ def cluster_measurements_job(spark: SparkSession, tables_dir: str, output_dir: s
     assigned = clustering.assign_to_centres(complete_measurements(spark, tables_dir), FEATURES,
                                             best["centres"], [KEY])
     letters = clustering.cluster_letters(assigned, KEY)
-    write_id_value_csv(letters, KEY, "letter", f"{out}/letters")
-    return letters
+    return write_id_value_csv(letters, KEY, "letter", f"{out}/letters")

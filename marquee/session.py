@@ -69,3 +69,9 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the shared work folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/outputs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def discard_output(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller got from ``fresh_output_dir`` in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

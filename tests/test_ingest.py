@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
 from marquee.plans import ingest
+from marquee.session import checkpoint_dir
 from marquee.sources import catalog_files, rating_files
 
 # Made-up delivered lines covering each rule.
@@ -110,6 +112,8 @@ def test_in_place_merge_touches_only_batch_buckets(spark):
     batch = _ratings(spark, [(0, 0, 5.0, t(2021, 1, 1)), (999, 1, 4.0, t(2021, 1, 1))])
     ingest.merge_rating_batch(spark, table, batch, buckets=8)
     after = _files(table)
+    assert len(before) <= 8 and len(after) <= 8, "each small bucket has one file"
+    assert not glob.glob(f"{checkpoint_dir(spark)}/outputs/merge_staging-*"), "staged copies are removed"
     merged = spark.read.parquet(table)
     assert merged.count() == 121
     assert merged.where("user_id = 0 AND movie_id = 0").first().rating == 5.0
