@@ -2,14 +2,16 @@
 
 Phrases are counted wherever their words stand one after another.
 
-Templates are found by an exact set-similarity join. Each line of a text is a
-set of words; a template matches a line that holds at least ``threshold`` of
+Templates are found by an exact set-similarity join. A statement may be wrapped
+over several lines, so the blocks compared are runs of neighbouring lines: from
+each line on as many as a statement that begins in it can reach. Each block is a
+set of words; a template matches a block that holds at least ``threshold`` of
 its distinct words. All words of the templates are ordered by how many
-lines of the corpus hold them, rarest first. A line that matches must hold
+lines of the corpus hold them, rarest first. A block that matches must hold
 one of a template's first ``size - needed + 1`` words (prefix filter), be
 long enough (length filter), and still be able to reach the needed overlap
 after its first common word (positional filter); only then are the sets
-compared. Most lines hold no rare template word and cost next to nothing.
+compared. Most blocks hold no rare template word and cost next to nothing.
 
 The templates are few and are sent to every task; the corpus isn't shuffled.
 """
@@ -84,20 +86,15 @@ class _Template:
     def __init__(self, ranks: np.ndarray, label: str, threshold: float) -> None:
         self.ranks, self.label, self.size = np.unique(ranks), label, len(np.unique(ranks))
         self.needed = max(1, math.ceil(threshold * self.size - 1e-9))
-        self.prefix = set(self.ranks[:self.size - self.needed + 1].tolist())
+        self.prefix = self.ranks[:self.size - self.needed + 1]
+        #: Words from the start of a statement to its end, with as many added as may be missing.
+        self.reach = math.ceil(len(ranks) / max(threshold, 0.5))
 
-    def share(self, line: np.ndarray, length: int) -> float:
-        """The share of the template in a line (sorted ranks, number of distinct words), or 0 if too small."""
-        if length < self.needed:
+    def share(self, block: np.ndarray) -> float:
+        """The share of the template in a block (sorted ranks of its words in the template), or 0 if too small."""
+        if len(block) < self.needed or self.size - int(np.searchsorted(self.ranks, block[0])) < self.needed:
             return 0.0
-        first = next((i for i, r in enumerate(line.tolist()) if r in self.prefix), None)
-        if first is None:
-            return 0.0
-        left = self.size - int(np.searchsorted(self.ranks, line[first]))
-        if min(left, len(line) - first) < self.needed:
-            return 0.0
-        common = len(np.intersect1d(self.ranks, line, assume_unique=True))
-        return common / self.size if common >= self.needed else 0.0
+        return len(block) / self.size
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -117,19 +114,18 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ids give repeated rows. Other columns of ``docs`` are ignored.
     """
     patterns = [(hash_words(phrase), label) for phrase, label in phrases]
-    hashed = [(np.unique(hash_words(text)), label) for text, label in templates]
+    hashed = [(hash_words(text), label) for text, label in templates]
     vocabulary = np.unique(np.concatenate([h for h, _ in hashed])) if hashed else np.zeros(1, np.uint64)
     lines = template_word_lines(docs, text_col, vocabulary)
     rank_of = np.empty(len(vocabulary), np.int64)
     rank_of[np.lexsort((vocabulary, lines))] = np.arange(len(vocabulary))
     ranked = [_Template(rank_of[np.searchsorted(vocabulary, h)], label, threshold) for h, label in hashed]
-    in_prefix = np.isin(rank_of, sorted(set().union(*[t.prefix for t in ranked])) if ranked else [])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = words(batch.column(1), NOT_ALPHANUMERIC)
             places, named, shares = _phrase_places(found, patterns), {}, {}
-            _match_templates(found, vocabulary, rank_of, in_prefix, ranked, named, shares)
+            _match_templates(found, vocabulary, rank_of, ranked, named, shares)
             n = np.diff(found.first)
             base = [sorted({label for _, label in places.get(i, ())}) for i in range(len(n))]
             starts = [[at for at, _ in places.get(i, ())] for i in range(len(n))]
@@ -165,23 +161,30 @@ def _phrase_places(found: Words, patterns: list[tuple[np.ndarray, str]]) -> dict
     return places
 
 
-def _match_templates(found: Words, vocabulary: np.ndarray, rank_of: np.ndarray, in_prefix: np.ndarray,
-                     templates: list[_Template], named: dict[int, set[str]], shares: dict[int, float]) -> None:
+def _match_templates(found: Words, vocabulary: np.ndarray, rank_of: np.ndarray, templates: list[_Template],
+                     named: dict[int, set[str]], shares: dict[int, float]) -> None:
     """Fill in the labels and the largest share of the templates in each text."""
     if not templates or not len(found.hashes):
         return
     place = np.minimum(np.searchsorted(vocabulary, found.hashes), len(vocabulary) - 1)
-    known = vocabulary[place] == found.hashes
-    rare = np.flatnonzero(known & in_prefix[place])
-    if not len(rare):
-        return
+    known = np.flatnonzero(vocabulary[place] == found.hashes)
+    ranks = rank_of[place[known]]
     line = _lines(found)
-    for number in np.unique(line[rare]).tolist():
-        low, high = np.searchsorted(line, number), np.searchsorted(line, number, "right")
-        held = np.unique(rank_of[place[low:high][known[low:high]]])
-        length = len(np.unique(found.hashes[low:high]))
-        text = int(np.searchsorted(found.first, low, "right")) - 1
-        for template in templates:
-            if share := template.share(held, length):
-                named.setdefault(text, set()).add(template.label)
-                shares[text] = max(shares.get(text, 0.0), share)
+    begins = np.flatnonzero(np.diff(line, prepend=-1))  # the first word of each line that has words
+    ends = np.append(begins[1:], len(line))
+    text = np.searchsorted(found.first, begins, "right") - 1
+    for template in templates:
+        rare = known[np.isin(ranks, template.prefix)]
+        if not len(rare):
+            continue
+        inside = np.isin(ranks, template.ranks)
+        at, held = known[inside], ranks[inside]
+        last = np.minimum(ends + template.reach, found.first[text + 1]) - 1
+        stops = ends[np.searchsorted(begins, last, "right") - 1]
+        low, high = np.searchsorted(at, begins), np.searchsorted(at, stops)
+        able = (high - low >= template.needed) & (np.searchsorted(rare, stops) > np.searchsorted(rare, begins))
+        for block in np.flatnonzero(able).tolist():
+            if share := template.share(np.unique(held[low[block]:high[block]])):
+                number = int(text[block])
+                named.setdefault(number, set()).add(template.label)
+                shares[number] = max(shares.get(number, 0.0), share)

@@ -62,6 +62,18 @@ def test_licenses(spark):
     assert got[0].n_words == 0 and got[8].n_words == 500
 
 
+def test_wrapped_license_statements(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n{0}of this software and associated documentation"
+           "\n{0}files (the \"Software\"), to deal in the Software without restriction, including")
+    gpl = ("/*\n * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public"
+           " License as published by\n * the Free Software Foundation; either version 2\n */")
+    words = licenses.TEMPLATES[0][0].split()
+    texts = [mit.format(""), "int a;\n\n# " + mit.format("# ") + "\n\nint b;", gpl, "\n".join(words), "\n\n".join(words),
+             ("\n" + "other words " * 40 + "\n").join(words), " ".join(words[:12]), " ".join(words[12:]), "x " * 99 + mit.format("\r")]
+    got = {r.doc_id: r.labels for r in licenses.find_licenses(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == ["mit", "mit", "gpl", "mit", "mit", "", "", "", "mit"]
+
+
 @pytest.mark.parametrize("texts", [[], ODD])
 def test_models_without_labels(spark, texts):
     docs = documents(spark, texts).withColumn("lang", F.lit(None).cast("string"))
