@@ -155,7 +155,7 @@ def detect_language(text: Column, model: LanguageModel) -> Column:
             best = cosines.argmax(axis=1)
             top = cosines[np.arange(len(rows)), best]
             for i in range(high - low):
-                found = top[i] > 0 or _has_letter(texts[low + i].as_py())
+                found = _has_letter(texts[low + i].as_py())
                 languages.append(owners[best[i]] if found else UNKNOWN)
                 scores.append(min(1.0, max(0.0, float(top[i]))) if found else 0.0)
                 accepted.append(bool(found and top[i] >= model.floor[best[i]]))

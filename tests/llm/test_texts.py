@@ -100,6 +100,10 @@ def test_texts_without_letters_have_no_language(spark, sf0001):
     model = language_id.fit_language_model(spark.read.parquet(f"{sf0001}/documents.parquet"))
     got = [r.f.language for r in documents(spark, ODD).orderBy("doc_id").select(language_id.detect_language(F.col("text"), model).alias("f")).collect()]
     assert [g == "und" for g in got] == [True, True, True, False, False, False, False, False, False, True]
+    signs = ["😀🎉 👍", "٣٤٥ ١٢", "“…” — ‘’", "。、「」！", "१२३", "٣ é", "😀 日"]
+    found = documents(spark, signs).orderBy("doc_id").select(language_id.detect_language(F.col("text"), model).alias("f")).select("f.*").collect()
+    assert [(r.language == "und", r.score == 0, r.accepted) for r in found[:5]] == [(True, True, False)] * 5
+    assert all(r.language != "und" for r in found[5:])
 
 
 def test_packing_places_every_token_once(spark):
