@@ -6,12 +6,13 @@ text, and a page that marks its article has its main text there.
 
 All other text is judged by repetition. The words around the articles of one
 host's pages are put into one long sequence, and its suffixes are ordered by
-their first words. Neighbours that agree in ``least_run`` words or more and come
-from different pages are boilerplate; what they cover is removed, and runs of
-words that only one page has are kept.
+their first words, so that equal runs of ``least_run`` words become neighbours.
+Runs that different pages of the host have are boilerplate; what they cover is
+removed. Copies of a page count as one page.
 
 Hosts are cut into groups of pages of bounded size, so a host may hold most
-of all pages.
+of all pages. The groups' runs are hashed and their pages added up over the
+whole host, so it doesn't matter which pages share a group.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.words import mix
+
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>|[^<]++|<", re.S)
 _ATTRIBUTE = re.compile(r"(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)|\b(hidden)\b", re.I)
 _RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "object"}
@@ -34,6 +37,8 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
            "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "del"}
 _LARGE_HOSTS = 200_000
+_HOST = 0  # stands for a run that every page of a host has
+_ENOUGH = 8  # more different pages than these change no decision
 #: Words in a class, id or role that mark an element as something beside the main text.
 _APART_NAMES = {
     "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -95,31 +100,33 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool]]:
     return blocks
 
 
-def repeated_words(streams: list[np.ndarray], least_run: int) -> list[np.ndarray]:
-    """For each stream of word numbers, which words lie in a run that another stream has too."""
-    ends = np.cumsum([len(s) + 1 for s in streams])
-    total = int(ends[-1]) if len(streams) else 0
-    rank = np.full(total + least_run, -1, np.int64)
-    owner = np.repeat(np.arange(len(streams)), [len(s) + 1 for s in streams])
-    for i, (stream, end) in enumerate(zip(streams, ends.tolist(), strict=True)):
-        rank[end - 1 - len(stream):end - 1] = stream
-        rank[end - 1] = -2 - i  # no run crosses the end of a page
-    span = 1
+def word_runs(pages: list[list[str]], least_run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All runs of ``least_run`` words within pages: where each starts in the joined pages, its page, and its hash.
+
+    In the joined pages one place follows each page.
+    """
+    numbers: dict[str, int] = {}
+    streams = [np.array([numbers.setdefault(w, len(numbers)) for w in page], np.int64) for page in pages]
+    sizes = np.array([len(s) + 1 for s in streams])
+    ends, owner = np.cumsum(sizes), np.repeat(np.arange(len(streams)), sizes)
+    total = len(owner)
+    joined = np.full(total + least_run, -1, np.int64)
+    for stream, end in zip(streams, ends.tolist(), strict=True):
+        joined[end - 1 - len(stream):end - 1] = stream
+    rank, span = joined, 1
     while span < least_run:  # order suffixes by twice as many words each time
         step = min(span, least_run - span)
         first = np.unique(rank, return_inverse=True)[1]
         later = np.concatenate((first[step:], np.zeros(step, np.int64)))
         rank = np.unique(first * (len(first) + 1) + later, return_inverse=True)[1]
         span += step
-    order = np.argsort(rank[:total], kind="stable")
-    edge = np.flatnonzero(np.concatenate(([True], np.diff(rank[order]) != 0))) if total else np.zeros(0, int)
-    spread = np.maximum.reduceat(owner[order], edge) != np.minimum.reduceat(owner[order], edge) if total else edge
-    starts = order[np.repeat(spread, np.diff(np.append(edge, total)))] if total else edge
-    change = np.zeros(total + least_run + 1, np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + least_run, -1)
-    covered = np.cumsum(change)[:total] > 0
-    return [covered[end - 1 - len(s):end - 1] for s, end in zip(streams, ends.tolist(), strict=True)]
+    starts = np.flatnonzero(np.arange(total) + least_run < ends[owner])  # no run crosses the end of a page
+    _, some, same = np.unique(rank[starts], return_index=True, return_inverse=True)
+    words = pd.util.hash_array(np.array(list(numbers), object))
+    hashes = np.zeros(len(some), np.uint64)
+    for place in range(least_run if len(some) else 0):
+        hashes = mix(hashes + words[joined[starts[some] + place]])
+    return starts, owner[starts], hashes.view(np.int64)[same]
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -140,7 +147,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
             articles, around = [], []
             for page in batch.column(2):
                 blocks = page_blocks(page.as_py() or "")
-                marked = any(main for _, main, _ in blocks)
+                marked = not blocks or any(main for _, main, _ in blocks)
                 articles.append(" ".join(t for t, main, apart in blocks if main and not apart) if marked else None)
                 around.append([{"text": t, "apart": apart} for t, main, apart in blocks if not main])
             yield pa.RecordBatch.from_arrays(
@@ -158,18 +165,39 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     dealt = parsed.join(F.broadcast(large), "host", "left").withColumn(
         "part", F.pmod(F.xxhash64("id", "url"), F.coalesce("groups", F.lit(1))))
 
-    def unique_runs(group: pd.DataFrame) -> pd.DataFrame:
-        numbers: dict[str, int] = {}
+    def runs_of_group(group: pd.DataFrame) -> pd.DataFrame:
+        _, owner, runs = word_runs([text.split(" ") for text in group["words"]], least_run)
+        pages = pd.util.hash_array(group["words"].to_numpy(object)).view(np.int64)  # copies of a page are one page
+        able = np.unique(owner)
+        found = pd.DataFrame({"run": np.append(runs, np.full(len(able), _HOST)), "page": pages[np.append(owner, able)]}).drop_duplicates()
+        if group["groups"].iloc[0] == 1:  # no other group can have these runs
+            found = found[found.duplicated("run", keep=False)]
+        found = found[found.groupby("run").cumcount() < _ENOUGH]
+        return found.assign(host=group["host"].iloc[0], part=group["part"].iloc[0])[["host", "part", "run", "page"]]
+
+    def without_repeats(group: pd.DataFrame, repeats: pd.DataFrame) -> pd.DataFrame:
         words = [[w for block in around for w in block["text"].split(" ")] for around in group["around"]]
-        streams = [np.array([numbers.setdefault(w, len(numbers)) for w in page], np.int64) for page in words]
         texts = []
-        for article, around, page, covered in zip(group["article"], group["around"], words, repeated_words(streams, least_run), strict=True):
-            if article is None:
+        if words:
+            starts, _, runs = word_runs(words, least_run)
+            starts = starts[np.isin(runs, repeats["run"].to_numpy(np.int64))]
+            change = np.zeros(sum(len(page) + 1 for page in words) + 1, np.int64)
+            np.add.at(change, starts, 1)
+            np.add.at(change, starts + least_run, -1)
+            covered, at = np.cumsum(change) > 0, 0
+            for around, page in zip(group["around"], words, strict=True):
                 apart = np.repeat([b["apart"] for b in around], [b["text"].count(" ") + 1 for b in around]).astype(bool)
-                article = " ".join(w for w, drop in zip(page, covered | apart, strict=True) if not drop)
-            texts.append(article)
-        return pd.DataFrame({"id": group["id"], "url": group["url"], "text": texts})
-
-    found = dealt.select("host", "part", "id", "url", "article", "around").groupBy("host", "part").applyInPandas(
-        unique_runs, f"id {kind}, url {url_kind}, text string")
+                drop = covered[at:at + len(page)] | apart
+                texts.append(" ".join(w for w, d in zip(page, drop.tolist(), strict=True) if not d))
+                at += len(page) + 1
+        return pd.DataFrame({"id": group["id"], "url": group["url"], "text": pd.Series(texts, group.index, object)})
+
+    runs = (dealt.where(F.size("around") > 0)
+            .select("host", "part", F.coalesce("groups", F.lit(1)).alias("groups"), F.array_join("around.text", " ").alias("words"))
+            .groupBy("host", "part").applyInPandas(runs_of_group, "host string, part long, run long, page long"))
+    repeats = (runs.groupBy("host", "run").agg(F.collect_set("part").alias("parts"), F.size(F.collect_set("page")).alias("pages"))
+               .where(F.col("pages") > 1).select("host", F.explode("parts").alias("part"), "run", "pages"))
+    unmarked = dealt.where(F.col("article").isNull()).select("host", "part", "id", "url", "around").groupBy("host", "part").cogroup(
+        repeats.groupBy("host", "part")).applyInPandas(without_repeats, f"id {kind}, url {url_kind}, text string")
+    found = parsed.where(F.col("article").isNotNull()).select("id", "url", F.col("article").alias("text")).union(unmarked)
     return found.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))

@@ -166,3 +166,15 @@ def test_main_text_of_pages(spark):
     got = {r.page_id: r.text for r in main_text.main_text(df).collect()}
     assert got == {0: "T&C One bold word two", 1: "First own text", 2: "Second own text < 3", 3: "", 4: "", 5: ("long " * 50_000).strip(), 6: "plain"}
     assert main_text.main_text(df.limit(0)).count() == 0
+
+
+def page_texts(spark, bodies, **options):
+    df = spark.createDataFrame([(i, "http://a.b/", f"<p>{b}</p>") for i, b in enumerate(bodies)], "page_id long, url string, html string")
+    return [r.text for r in main_text.main_text(df, **options).orderBy("page_id").collect()]
+
+
+def test_repeats_are_found_on_the_whole_host(spark):
+    menu = "home news sports weather travel about contact imprint help"
+    own = [" ".join(f"{word}{i}" for word in STORY.split()[:12]) for i in range(40)]
+    pages = [f"{menu}</p><p>{text}" if i % 8 == 0 else text for i, text in enumerate(own)]
+    assert page_texts(spark, pages) == page_texts(spark, pages, group_pages=2) == own
