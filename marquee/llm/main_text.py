@@ -7,8 +7,9 @@ text, and a page that marks its article has its main text there.
 All other text is judged by repetition. The words around the articles of one
 host's pages are put into one long sequence, and its suffixes are ordered by
 their first words, so that equal runs of ``least_run`` words become neighbours.
-Runs that different pages of the host have are boilerplate; what they cover is
-removed. Copies of a page count as one page.
+Runs that enough different pages of the host have are boilerplate; what they
+cover is removed. Copies of a page count as one page, and a passage that a
+second page quotes stays on both (see ``pages_needed``).
 
 Hosts are cut into groups of pages of bounded size, so a host may hold most
 of all pages. The groups' runs are hashed and their pages added up over the
@@ -100,6 +101,15 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool]]:
     return blocks
 
 
+def pages_needed(pages: int) -> int:
+    """On how many of a host's different pages a run must stand to be boilerplate.
+
+    More than half of them, but three at least (both, if there are only two) and
+    five at most, so that the menu of a small part of a large host is found.
+    """
+    return max(2, min(pages, max(3, min(5, pages // 2 + 1))))
+
+
 def word_runs(pages: list[list[str]], least_run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All runs of ``least_run`` words within pages: where each starts in the joined pages, its page, and its hash.
 
@@ -180,7 +190,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
         texts = []
         if words:
             starts, _, runs = word_runs(words, least_run)
-            starts = starts[np.isin(runs, repeats["run"].to_numpy(np.int64))]
+            needed = pages_needed(int(repeats.loc[repeats["run"] == _HOST, "pages"].max())) if len(repeats) else 0
+            starts = starts[np.isin(runs, repeats.loc[repeats["pages"] >= needed, "run"].to_numpy(np.int64))]
             change = np.zeros(sum(len(page) + 1 for page in words) + 1, np.int64)
             np.add.at(change, starts, 1)
             np.add.at(change, starts + least_run, -1)

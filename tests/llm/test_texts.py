@@ -173,6 +173,15 @@ def page_texts(spark, bodies, **options):
     return [r.text for r in main_text.main_text(df, **options).orderBy("page_id").collect()]
 
 
+def test_copied_and_quoted_pages_keep_their_text(spark):
+    menu = "home news sports weather travel about contact imprint help"
+    own = [" ".join(f"{word}{i}" for word in STORY.split()[:30]) for i in range(6)]
+    assert page_texts(spark, [own[0], own[0]]) == [own[0], own[0]]
+    own[1] += " " + own[0]  # a quotation
+    pages = [f"{menu}</p><p>{text}" for text in [*own, own[0]]]
+    assert page_texts(spark, pages) == [*own, own[0]]
+
+
 def test_repeats_are_found_on_the_whole_host(spark):
     menu = "home news sports weather travel about contact imprint help"
     own = [" ".join(f"{word}{i}" for word in STORY.split()[:12]) for i in range(40)]
