@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import language_id, packing, quality, shingle_join
+from marquee.llm import language_id, packing, piece_dropout, quality, shingle_join
 from marquee.llm.components import write_table
 from marquee.sources.tables import read_table
 
@@ -39,8 +39,8 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pack the documents, a token for each byte and an end mark, into sequences."""
-    return packing.pack_documents(docs, F.octet_length("text") + 1)
+    """Pack the documents, their subword pieces and an end mark, into sequences."""
+    return packing.pack_documents(docs, piece_dropout.count_pieces(F.col("text"), piece_dropout.default_model_path()) + 1)
 
 
 STAGES = [

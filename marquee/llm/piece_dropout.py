@@ -262,6 +262,16 @@ def encode_pieces(text: Column, own: Column, model_path: str, dropout: float = 0
     return encode.asNondeterministic()(text, own)
 
 
+def count_pieces(text: Column, model_path: str) -> Column:
+    """The number of pieces of a whole text without dropout; null for a null text."""
+
+    @F.arrow_udf("int")
+    def count(texts: pa.Array) -> pa.Array:
+        return codec(model_path).encode_all(texts, [0] * len(texts)).value_lengths()
+
+    return count.asNondeterministic()(text)  # so that it isn't repeated for each use of its result
+
+
 def decode_pieces(ids: Column, model_path: str) -> Column:
     """The text of an array of piece ids; null for null."""
 

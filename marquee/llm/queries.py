@@ -42,9 +42,9 @@ def license_statements(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document packed into training sequences of a byte-level model: a token for each byte and an end mark."""
+    """Every document packed into training sequences: its subword pieces and an end mark."""
     docs = read_table(spark, tables, "documents")
-    return packing.pack_documents(docs, F.octet_length("text") + 1)
+    return packing.pack_documents(docs, piece_dropout.count_pieces(F.col("text"), piece_dropout.default_model_path()) + 1)
 
 
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm import language_id, licenses, main_text, packing, piece_dropout, quality, shingle_join
+import corpus_pipeline
+from marquee.llm import language_id, licenses, main_text, packing, piece_dropout, quality, queries, shingle_join
 
 # All texts in this module are made up for the tests.
 STORY = " ".join(f"w{i * i % 97}x{i}" for i in range(120))
@@ -155,6 +156,17 @@ def test_pieces_of_long_words_and_texts(spark, monkeypatch):
     assert [codec.encode(t, 0.2, 1, i) for i, t in enumerate(texts)] == side_by_side
 
 
+def test_documents_are_packed_by_pieces(spark, tmp_path):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    docs = documents(spark, [*ODD, STORY])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    codec = piece_dropout.PieceCodec(piece_dropout.default_model_path())
+    want = {i: 0 if t is None else len(codec.encode(t)) + 1 for i, t in enumerate([*ODD, STORY])}
+    for packed in (queries.packed_sequences(spark, str(tmp_path)), corpus_pipeline.packed(spark, docs, str(tmp_path))):
+        assert {r.doc_id: r.n for r in packed.groupBy("doc_id").agg(F.sum("piece_length").alias("n")).collect()} == want
+
+
 def test_main_text_of_pages(spark):
     menu = "<div>home news sports weather travel about contact imprint help</div>"
     pages = [
