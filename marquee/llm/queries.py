@@ -71,13 +71,14 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     warc.register(spark)
     folder = fresh_output_dir(spark, "archives")
     web_archive.archive_records(read_table(spark, tables, "pages")).write.format("warc").mode("append").save(folder)
-    records = spark.read.format("warc").load(folder)
-    stored = F.col("record_type") == "response"
-    return records.select(
-        F.col("record_id").cast("long").alias("page_id"),
-        F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
-        F.when(stored, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
-        "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+    # Revisits have no payload of their own, so payloads are decoded for responses only.
+    responses = spark.read.format("warc").load(folder).where(F.col("record_type") == "response")
+    revisits = (spark.read.format("warc").schema("record_id string, record_type string, refers_to string, payload_digest string, payload_bytes long")
+                .load(folder).where(F.col("record_type") == "revisit"))
+    found = responses.select("record_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
+                             F.sha1("payload").alias("payload_digest"), "record_type", "refers_to").unionByName(revisits)
+    return found.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        F.col("refers_to").cast("long").alias("refers_to"))
 
 
 def similar_embeddings(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,7 +7,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from marquee.llm import sorted_lists, vector_links, warc, web_archive
+from marquee.llm import queries, sorted_lists, vector_links, warc, web_archive
 from marquee.llm.components import connected_components
 from marquee.llm.neighbour_graph import build, search
 
@@ -97,3 +97,19 @@ def test_archives_round_trip(spark, tmp_path):
     assert {r.record_id: r.payload_bytes for r in slim.collect()}["9"] == 2_000_000
     web_archive.archive_records(df.limit(0)).write.format("warc").mode("append").save(str(tmp_path / "none"))
     assert spark.read.format("warc").load(str(tmp_path / "none")).count() == 0
+
+
+def test_archived_pages_decode_payloads_of_responses_only(spark, tmp_path, capsys):
+    # Made-up pages.
+    pages = [(1, "u", "<p>é</p>" * 300), (2, "v", "<p>é</p>" * 300), (3, "w", "short"), (4, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.archived_pages(spark, str(tmp_path))
+    got = {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in found.collect()}
+    assert got == {i: (len(data := (html or "").encode()), hashlib.sha1(data).hexdigest(), *(("revisit", 2) if i == 1 else ("response", None)))
+                   for i, _, html in pages}
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    scans = [line for line in plan.splitlines() if "BatchScan warc" in line]
+    assert ["payload#" in scan for scan in scans] == [True, False]
+    assert "= response" not in plan and "= revisit" not in plan  # the reader itself passes over other records
