@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (
-    language_id, licenses, main_text, packing, piece_dropout, quality, shingle_join, sorted_lists, vector_links, warc, web_archive)
+    digest_index, language_id, licenses, main_text, packing, piece_dropout, quality, shingle_join, sorted_lists, vector_links, warc,
+    web_archive, whitening)
 from marquee.llm.vector_columns import finite
 from marquee.session import fresh_output_dir
 from marquee.sources.tables import read_table
 
 
+#: A bucket of the digest index then holds under 200 MB for a thousand million texts.
+INDEX_BUCKETS = 256
+
+
 def _fold(parts: int) -> Column:
     """The fold of a document: a checksum of its id, so that it never moves."""
     return F.crc32(F.col("doc_id").cast("string")) % parts
@@ -92,3 +99,38 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     rows = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"))
     found = sorted_lists.top_inner_products(rows.where(F.col("vec_id") % 50 == 0), rows, "vec_id", "vector", k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents added to an index of digests in two deliveries, lower ids first, and what each repeats."""
+    docs = read_table(spark, tables, "documents")
+    table = f"text_digests_{uuid.uuid4().hex}"
+    digest_index.open_index(spark, table, fresh_output_dir(spark, "text-digests"), INDEX_BUCKETS)
+    middle = docs.agg(F.floor((F.min("doc_id") + F.max("doc_id")) / 2)).first()[0]
+    early = F.coalesce(F.col("doc_id") <= middle, F.lit(False))
+    rows = digest_index.add_documents(docs.where(early), table, INDEX_BUCKETS)
+    rows = rows.unionByName(digest_index.add_documents(docs.where(~early), table, INDEX_BUCKETS))
+    return digest_index.duplicate_groups(rows, table).select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding in 64ths along up to 16 whitened components.
+
+    Embeddings of another length than most take no part. There are no rows if
+    all embeddings are equal.
+    """
+    rows = read_table(spark, tables, "embeddings").where(finite(F.col("embedding")))
+    rows = rows.select("vec_id", F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000).alias("x"))
+    length = rows.groupBy(F.size("x").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
+    rows = rows.where(F.size("x") == (length["n"] if length else 0))
+    fitted = whitening.fit_whitening(rows)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fitted is None:
+        return spark.createDataFrame([], schema)
+    found = whitening.whiten(rows, fitted, "vec_id").select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+    explained = F.array(*map(F.lit, fitted.explained))
+    return found.select("vec_id", (F.col("i") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"),
+                        F.col("deviation").cast("long").alias("deviation"), "whitened", explained[F.col("i")].alias("explained"),
+                        F.lit(fitted.identity_error).alias("identity_error"))
