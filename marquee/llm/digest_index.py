@@ -42,8 +42,9 @@ def add_documents(docs: DataFrame, table: str, buckets: int = 64, id_col: str =
     """
     spark = docs.sparkSession
     rows = write_table(docs.select(F.col(id_col).cast("long").alias("id"), text_digest(F.col(text_col)).alias("digest")), "digests")
-    texts = rows.groupBy("digest").agg(F.min("id").alias("keep_id")).repartition(buckets, "digest")
-    new = texts.join(spark.table(table).select("digest").hint("merge"), "digest", "left_anti")
+    # Written before the join, which Spark would otherwise carry out on all rows, common texts included.
+    texts = write_table(rows.groupBy("digest").agg(F.min("id").alias("keep_id")), "texts")
+    new = texts.repartition(buckets, "digest").join(spark.table(table).select("digest").hint("merge"), "digest", "left_anti")
     # Written first, so that the append doesn't read the table it changes.
     write_table(new, "new-digests").repartition(buckets, "digest").write.insertInto(table)
     return rows
