@@ -1,25 +1,28 @@
-"""Keep-the-latest merges and in-place merges into partitioned tables.
-
-``latest_per_key`` is the relational core: union the table and the batch,
-then one partial aggregate per key keeps the row with the largest ordering
-struct, so no window sort over whole keys is needed.
-
-``merge_into_table`` applies a batch to a Parquet table partitioned by a
-hash bucket of the key: only the buckets the batch touches are read
-(partition pruning), merged, staged in the shared folder and swapped in
-with dynamic partition overwrite. Untouched partitions keep their files.
+"""Keep-the-latest merges, and tables that take deliveries as small change files.
+
+``latest_per_key`` is the relational core: one partial aggregate per key keeps
+the row with the largest ordering struct, so no window sort over whole keys is
+needed.
+
+A change store is a folder with named parts, such as ratings and what was counted
+from them. Each delivery adds change files and then a new version, a list of all
+valid files of all parts. Readers use the newest list, so all parts change at once,
+and files of a run that broke off are never read. No delivery rewrites a table,
+whatever keys it holds; ``replace`` lets a caller write a part anew when its
+changes have become many. One writer at a time may add versions.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.session import discard_output, fresh_output_dir
-
-BUCKET = "bucket"
+#: Every row's version, by which later deliveries win.
+VERSION = "version"
+_LISTED = "part string, folder string, version int"
 
 
 def latest_per_key(existing: DataFrame, batch: DataFrame | None, key: Sequence[str],
@@ -35,46 +38,38 @@ def latest_per_key(existing: DataFrame, batch: DataFrame | None, key: Sequence[s
         *key, *[F.col(f"_b.{c}").alias(c) for c in values], *[F.col(f"_b.{c}").alias(c) for c in order])
 
 
-def bucket_of(key: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
-
-
-def write_bucketed_table(df: DataFrame, path: str, key: Sequence[str], buckets: int,
-                         max_rows_per_file: int = 5_000_000) -> None:
-    """Create a table partitioned by a hash bucket of the key.
-
-    Rows are first brought together by bucket, with large buckets split over
-    several tasks, so each bucket gets few files whatever the number of tasks;
-    file sizes are capped by ``max_rows_per_file``.
-    """
-    (df.withColumn(BUCKET, bucket_of(key, buckets)).hint("rebalance", F.col(BUCKET))
-       .write.mode("errorifexists").option("maxRecordsPerFile", max_rows_per_file)
-       .partitionBy(BUCKET).parquet(path))
-
-
-def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: Sequence[str],
-                     order: Sequence[str], values: Sequence[str], buckets: int) -> None:
-    """Merge ``batch`` into the bucketed table at ``path`` in place.
-
-    Reads only the touched buckets, stages the merged buckets under the
-    shared folder (so the table is never read and overwritten by the same
-    job), then overwrites exactly those partitions. The cost is that of
-    rewriting the touched buckets (copy on write): choose more buckets for
-    larger tables.
-    """
-    staged_batch = batch.select(*key, *order, *values).withColumn(BUCKET, bucket_of(key, buckets))
-    touched = [r[BUCKET] for r in staged_batch.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-    merged = latest_per_key(current.drop(BUCKET), staged_batch.drop(BUCKET), key, order, values)
-    staging = fresh_output_dir(spark, "merge_staging")
-    (merged.withColumn(BUCKET, bucket_of(key, buckets)).hint("rebalance", F.col(BUCKET))
-     .write.mode("errorifexists").partitionBy(BUCKET).parquet(staging))
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
-    discard_output(spark, staging)  # kept if the swap fails, since it then holds the only whole copy
-
-
-def read_table_without_buckets(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+def _write_version(spark: SparkSession, store: str, version: int, listed: list[tuple[str, str]]) -> None:
+    # One small file, which appears as a whole or not at all.
+    (spark.createDataFrame(listed, "part string, folder string").coalesce(1)
+     .write.mode("errorifexists").parquet(f"{store}/versions/{VERSION}={version}"))
+
+
+def _newest(spark: SparkSession, store: str) -> tuple[int, list[tuple[str, str]]]:
+    rows = spark.read.schema(_LISTED).parquet(f"{store}/versions").collect()
+    newest = max(r[VERSION] for r in rows)
+    return newest, [(r["part"], r["folder"]) for r in rows if r[VERSION] == newest]
+
+
+def _write_parts(store: str, version: int, parts: dict[str, DataFrame]) -> list[tuple[str, str]]:
+    listed = []
+    for part, rows in parts.items():
+        listed.append((part, f"{part}/{version}-{uuid.uuid4().hex[:12]}"))
+        rows.withColumn(VERSION, F.lit(version)).write.parquet(f"{store}/{listed[-1][1]}")
+    return listed
+
+
+def create_store(spark: SparkSession, store: str, parts: dict[str, DataFrame]) -> None:
+    """Write the first version of a change store; its folder must be new."""
+    _write_version(spark, store, 0, _write_parts(store, 0, parts))
+
+
+def add_changes(spark: SparkSession, store: str, changes: dict[str, DataFrame], replace: bool = False) -> None:
+    """Add rows to some parts in one step, or let them ``replace`` what those parts hold."""
+    newest, listed = _newest(spark, store)
+    kept = [(part, folder) for part, folder in listed if not (replace and part in changes)]
+    _write_version(spark, store, newest + 1, kept + _write_parts(store, newest + 1, changes))
+
+
+def read_changes(spark: SparkSession, store: str, part: str) -> DataFrame:
+    """All valid rows of a part, each with the version that brought it."""
+    return spark.read.parquet(*[f"{store}/{folder}" for name, folder in _newest(spark, store)[1] if name == part])

@@ -63,15 +63,20 @@ def upsert_ratings_frame(existing: DataFrame, batch: DataFrame | None) -> DataFr
         "user_id", "movie_id", "rating", "rated_at")
 
 
-def merge_rating_batch(spark: SparkSession, table_path: str, batch: DataFrame, buckets: int = 64) -> None:
-    """Merge a batch of ratings into the bucketed ratings table in place."""
-    upsert.merge_into_table(spark, table_path, batch, RATING_KEY, ["rated_at"], RATING_VALUES, buckets)
+def create_ratings_store(existing: DataFrame, store: str) -> None:
+    """Start a change store with the latest non-null rating per user and movie."""
+    upsert.create_store(existing.sparkSession, store, {"ratings": upsert_ratings_frame(existing, None)})
 
 
-def create_ratings_table(existing: DataFrame, path: str, buckets: int = 64) -> None:
-    """Write the latest non-null rating per (user, movie) as a bucketed
-    table ready for in-place merges."""
-    upsert.write_bucketed_table(upsert_ratings_frame(existing, None), path, RATING_KEY, buckets)
+def latest_ratings(changes: DataFrame) -> DataFrame:
+    """The rating that counts for each user and movie, among rows of a store's ``ratings``."""
+    return upsert.latest_per_key(changes, None, RATING_KEY, ["rated_at", upsert.VERSION], RATING_VALUES).select(
+        "user_id", "movie_id", "rating", "rated_at")
+
+
+def read_ratings(spark: SparkSession, store: str) -> DataFrame:
+    """The ratings of a change store, merged as they are read."""
+    return latest_ratings(upsert.read_changes(spark, store, "ratings"))
 
 
 def catalog_updates(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,36 +86,15 @@ def catalog_updates(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return catalog_files.latest_updates(classified), rejected
 
 
-def merged_catalog(movies: DataFrame, updates: DataFrame) -> DataFrame:
-    """Catalog rows replaced by their latest update; new ids added."""
-    upd = updates.select("movie_id", F.col("title").alias("u_title"), F.col("genres").alias("u_genres"),
-                         F.lit(True).alias("_upd"))
-    joined = movies.select("movie_id", "title", "genres").join(upd, "movie_id", "full")
-    return joined.select(
-        "movie_id",
-        F.when(F.col("_upd"), F.col("u_title")).otherwise(F.col("title")).alias("title"),
-        F.when(F.col("_upd"), F.col("u_genres")).otherwise(F.col("genres")).alias("genres"))
-
-
-CATALOG_ORDER = "_revision"
-
-
-def create_catalog_table(movies: DataFrame, path: str, buckets: int = 16) -> None:
-    """Write the catalog as a bucketed table ready for in-place merges."""
-    rows = movies.select("movie_id", F.lit(0).alias(CATALOG_ORDER), "title", "genres")
-    upsert.write_bucketed_table(rows, path, CATALOG_KEY, buckets)
-
-
-def merge_catalog_batch(spark: SparkSession, table_path: str, updates: DataFrame, buckets: int = 16) -> None:
-    """Merge catalog updates into the bucketed catalog table in place. All
-    rows share one revision value, so the update (the batch side) wins for
-    its movie id and every other movie keeps its row."""
-    batch = updates.select("movie_id", F.lit(0).alias(CATALOG_ORDER), "title", "genres")
-    upsert.merge_into_table(spark, table_path, batch, CATALOG_KEY, [CATALOG_ORDER], ["title", "genres"], buckets)
+def create_catalog_store(movies: DataFrame, store: str) -> None:
+    """Start a change store with the catalog."""
+    upsert.create_store(movies.sparkSession, store, {"catalog": movies.select("movie_id", "title", "genres")})
 
 
-def read_catalog_table(spark: SparkSession, path: str) -> DataFrame:
-    return upsert.read_table_without_buckets(spark, path).select("movie_id", "title", "genres")
+def read_catalog(spark: SparkSession, store: str) -> DataFrame:
+    """The catalog of a change store: each movie as its latest update left it."""
+    return upsert.latest_per_key(upsert.read_changes(spark, store, "catalog"), None, CATALOG_KEY, [upsert.VERSION],
+                                 ["title", "genres"]).drop(upsert.VERSION)
 
 
 _CLASSIFIED_LINES_SQL = r"""

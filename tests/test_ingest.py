@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-import glob
 import os
-import tempfile
+import random
 
-from marquee.plans import ingest
-from marquee.session import checkpoint_dir
+from marquee.operators import recommend, upsert
+from marquee.plans import ingest, refresh
 from marquee.sources import catalog_files, rating_files
 
 # Made-up delivered lines covering each rule.
@@ -95,30 +94,53 @@ def test_upsert_rules_and_idempotence(spark):
 
 
 def _files(path):
-    out = {}
-    for root, _, names in os.walk(path):
-        for n in names:
-            if n.endswith(".parquet"):
-                out[os.path.join(root, n)] = os.stat(os.path.join(root, n)).st_mtime_ns
-    return out
+    return {os.path.join(root, n): os.stat(os.path.join(root, n)).st_mtime_ns
+            for root, _, names in os.walk(path) for n in names if n.endswith(".parquet")}
 
 
-def test_in_place_merge_touches_only_batch_buckets(spark):
+def test_deliveries_add_files_and_rewrite_none(spark, tmp_path):
+    """A batch over all keys leaves every file as it is, and a run that broke off is never read."""
     t = dt.datetime
-    table = os.path.join(tempfile.mkdtemp(prefix="marquee-merge-"), "ratings")
+    store = str(tmp_path / "store")
     existing = _ratings(spark, [(u, m, 3.0, t(2020, 1, 1)) for u in range(40) for m in range(3)])
-    ingest.create_ratings_table(existing, table, buckets=8)
-    before = _files(table)
-    batch = _ratings(spark, [(0, 0, 5.0, t(2021, 1, 1)), (999, 1, 4.0, t(2021, 1, 1))])
-    ingest.merge_rating_batch(spark, table, batch, buckets=8)
-    after = _files(table)
-    assert len(before) <= 8 and len(after) <= 8, "each small bucket has one file"
-    assert not glob.glob(f"{checkpoint_dir(spark)}/outputs/merge_staging-*"), "staged copies are removed"
-    merged = spark.read.parquet(table)
-    assert merged.count() == 121
-    assert merged.where("user_id = 0 AND movie_id = 0").first().rating == 5.0
-    kept = [p for p in before if p in after and before[p] == after[p]]
-    assert kept, "partitions the batch does not touch keep their files"
-    expected = ingest.upsert_ratings_frame(existing, batch)
-    assert sorted(map(tuple, merged.select("user_id", "movie_id", "rating", "rated_at").collect())) == \
-        sorted(map(tuple, expected.collect()))
+    ingest.create_ratings_store(existing, store)
+    before = _files(store)
+    batch = _ratings(spark, [(u, m, 5.0 - m, t(2019 + u % 3, 1, 1)) for u in range(41) for m in range(3)])
+    upsert.add_changes(spark, store, {"ratings": batch})
+    after = _files(store)
+    assert all(after.get(path) == changed for path, changed in before.items())
+    expected = sorted(map(tuple, ingest.upsert_ratings_frame(existing, batch).collect()))
+    assert sorted(map(tuple, ingest.read_ratings(spark, store).collect())) == expected
+    upsert._write_parts(store, 2, {"ratings": batch.withColumn("rating", batch.rating * 0)})  # no version follows
+    assert sorted(map(tuple, ingest.read_ratings(spark, store).collect())) == expected
+    upsert.add_changes(spark, store, {"ratings": ingest.read_ratings(spark, store)}, replace=True)
+    assert upsert.read_changes(spark, store, "ratings").count() == len(expected)
+    assert sorted(map(tuple, ingest.read_ratings(spark, store).collect())) == expected
+
+
+def test_refreshed_counts_equal_a_recount(spark, tmp_path):
+    """Several made-up deliveries with new, changed and withdrawn likes; repeating one changes nothing."""
+    draw, store = random.Random(8), str(tmp_path / "store")
+    base = dt.datetime(2020, 1, 1)
+    ratings = {(draw.randrange(12), draw.randrange(9)): draw.randint(1, 10) / 2 for _ in range(60)}
+    rows = [(u, m, r, base) for (u, m), r in ratings.items()]
+    movies = spark.createDataFrame([(m, f"Film {m}", None) for m in range(6)], "movie_id long, title string, genres string")
+    refresh.create_recommendation_store(_ratings(spark, [*rows, (0, 0, None, base)]), movies, store)
+    all_rows = _ratings(spark, rows)
+    for day in range(1, 4):
+        lines = [(f"{day}.csv", i, f"{draw.randrange(14)},{draw.randrange(10)},{draw.randint(1, 10) / 2},{1577836800 + draw.randint(-9, 9) + day}")
+                 for i in range(25)] + [(f"{day}.csv", 99, "junk")]
+        titles = spark.createDataFrame([("c.csv", 1, f"{day},New {day},"), ("c.csv", 2, "x")], "file_name string, line_no long, line string")
+        for again in range(2):
+            found = refresh.refresh_recommendations(spark, store, _lines(spark, lines), titles, str(tmp_path / f"{day}-{again}"))
+            if not again:
+                files, first = _files(store), sorted(found.collect(), key=str)
+                all_rows = ingest.upsert_ratings_frame(all_rows, rating_files.distinct_ratings(rating_files.classify_lines(_lines(spark, lines))))
+                liked = recommend.liked_ratings(all_rows)
+                assert sorted(refresh.read_pair_counts(spark, store).collect()) == sorted(recommend.half_pair_counts(liked).collect())
+                best = {r.movie_id: (r.recommended_id, r.n) for r in recommend.item_best_partner(recommend.item_pair_counts(liked)).collect()}
+                assert {r.movie_id: (r.recommended_id, r.n) for r in first} == best
+                assert {r.title for r in first if r.movie_id == day} <= {f"New {day}"}
+        assert _files(store) == files and sorted(found.collect(), key=str) == first
+    refresh.compact_store(spark, store)
+    assert sorted(refresh.read_pair_counts(spark, store).collect()) == sorted(recommend.half_pair_counts(liked).collect())
