@@ -151,6 +151,7 @@ def _seed_pass(data: DataFrame, spaces, id_col, fits: list[Fit], step: int) -> d
                     w = np.ones((len(ids), len(members)))
                 else:
                     _, w = _nearest_all(x, *cps)
+                    w[w <= 1e-12 * (x * x).sum(axis=1)[:, None]] = 0.0  # rounding of a row on a centre
                 u = keyed_uniforms(ids, np.array(seeds), step)
                 with np.errstate(divide="ignore"):
                     key = np.where(w > 0, -np.log(u) / np.where(w > 0, w, 1.0), np.inf)
@@ -166,7 +167,8 @@ def _seed_pass(data: DataFrame, spaces, id_col, fits: list[Fit], step: int) -> d
     schema = "fit int, key double, rid long, " + ", ".join(f"p{j} double" for j in range(width))
     parts = data.mapInPandas(race, schema)
     best = F.min(F.struct("key", "rid", *[f"p{j}" for j in range(width)]))
-    winners = parts.groupBy("fit").agg(best.alias("b")).collect()
+    # Where every row lies on a centre there is nothing left to draw.
+    winners = parts.groupBy("fit").agg(best.alias("b")).where("b.key < double('infinity')").collect()
     out = {}
     for r in winners:
         dims = len(spaces[fits[r["fit"]].space])
@@ -410,13 +412,41 @@ def _parallel_start(data: DataFrame, spaces, id_col, fits: list[Fit], steps: int
         f.centres = chosen
 
 
+def _fill(data: DataFrame, spaces, id_col, fits: list[Fit]) -> None:
+    """Give fits that lack centres further rows that lie on none of theirs.
+
+    A fit keeps copies of its last centre only where there are fewer different
+    rows than clusters.
+    """
+    for step in range(1, max(f.k for f in fits)):
+        for i, p in _seed_pass(data, spaces, id_col, fits, step).items():
+            fits[i].centres.append(p)
+    for f in fits:
+        f.centres += [list(f.centres[-1])] * (f.k - len(f.centres))
+
+
+def _around_origin(data: DataFrame, spaces, id_col) -> tuple[DataFrame, dict[str, np.ndarray]]:
+    """The rows less their column means, and those means by space.
+
+    Distances come from squared norms, which would drown the differences of rows far from 0.
+    """
+    columns = sorted({c for cols in spaces.values() for c in cols})
+    means = data.agg(*[F.avg(c).alias(c) for c in columns]).first()
+    moved = data.select(id_col, *[(F.col(c) - F.lit(means[c] or 0.0)).alias(c) for c in columns])
+    return moved, {space: np.array([means[c] or 0.0 for c in cols]) for space, cols in spaces.items()}
+
+
 def fit_many(data: DataFrame, spaces: dict[str, list[str]], id_col: str, fits: list[Fit],
              max_iter: int = 20, tol: float = 1e-4, silhouette: bool = True,
              init: str = "k-means||") -> list[dict]:
     """Run every fit to completion; returns per fit its centres, cost, and
     (optionally) mean silhouette over the rows. ``data`` should be
     persisted by the caller: every round scans it once. All fits of one
-    feature space share one matrix product per chunk of rows."""
+    feature space share one matrix product per chunk of rows. A cluster that
+    runs empty is begun again at a row away from all centres."""
+    data, means = _around_origin(data, spaces, id_col)
+    for f in fits:
+        f.centres = [(np.array(c) - means[f.space]).tolist() for c in f.centres]
     if init == "k-means||":
         _parallel_start(data, spaces, id_col, fits)
     elif init == "k-means++":
@@ -426,8 +456,11 @@ def fit_many(data: DataFrame, spaces: dict[str, list[str]], id_col: str, fits: l
     else:
         raise ValueError(f"unknown init {init!r}")
     for f in fits:
-        while len(f.centres) < f.k:
-            f.centres.append(list(f.centres[-1]))
+        f.centres = [list(c) for c in dict.fromkeys(map(tuple, f.centres))]
+    if not all(f.centres for f in fits):  # no rows
+        return [{"space": f.space, "k": f.k, "seed": f.seed, "centres": [[0.0] * len(spaces[f.space])] * f.k, "cost": 0.0,
+                 "silhouette": None, "rounds": 0, "converged": True, "sizes": {}} for f in fits]
+    _fill(data, spaces, id_col, fits)
     for _ in range(max_iter):
         active = {i: f for i, f in enumerate(fits) if not f.converged}
         if not active:
@@ -443,6 +476,14 @@ def fit_many(data: DataFrame, spaces: dict[str, list[str]], id_col: str, fits: l
             f.centres = new.tolist()
             f.rounds += 1
             f.converged = bool((moved <= tol * tol).all())
+        short = [f for i, f in active.items() if f.converged and len(stats.get(i, {})) < f.k]
+        for i, f in active.items():
+            if f in short:
+                f.centres = [f.centres[c] for c in sorted(stats[i])]
+        if short:
+            _fill(data, spaces, id_col, short)
+        for f in short:
+            f.converged = len(set(map(tuple, f.centres))) < f.k
     everything = dict(enumerate(fits))
     final = _lloyd_pass(data, spaces, id_col, everything)
     n_rows = {i: sum(st["n"] for st in final.get(i, {}).values()) for i in everything}
@@ -451,7 +492,7 @@ def fit_many(data: DataFrame, spaces: dict[str, list[str]], id_col: str, fits: l
     for i, f in everything.items():
         cost = sum(st["cost"] for st in final.get(i, {}).values())
         sil = sil_totals[i] / n_rows[i] if i in sil_totals and n_rows[i] else None
-        results.append({"space": f.space, "k": f.k, "seed": f.seed, "centres": f.centres,
-                        "cost": cost, "silhouette": sil, "rounds": f.rounds, "converged": f.converged,
+        results.append({"space": f.space, "k": f.k, "seed": f.seed,
+                        "centres": [(np.array(c) + means[f.space]).tolist() for c in f.centres], "cost": cost, "silhouette": sil, "rounds": f.rounds, "converged": f.converged,
                         "sizes": {c: st["n"] for c, st in final.get(i, {}).items()}})
     return results

@@ -136,6 +136,19 @@ def tree_classifier_cv(spark: SparkSession, tables_dir: str, output_dir: str | N
         train.unpersist()
 
 
+def tuned_tree_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of the tuned tree and its counts, precision, recall and F0.2 on the validation rows."""
+    prep = Prepared(spark, tables_dir)
+    train = prep.train.persist()
+    try:
+        refit, _ = classification.tree_grid_search(train, KEY, fold_seed=FOLD_SEED, seed=SEED)
+        counts = _materialised(metrics.binary_confusion(refit.transform(prep.valid)))
+    finally:
+        train.unpersist()
+    size = [F.lit(refit.depth).alias("depth"), F.lit(refit.numNodes).alias("n_nodes")]
+    return counts.crossJoin(metrics.precision_recall_fbeta(counts, 0.2)).select(*size, "*")
+
+
 def tree_node_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The depth-5 tree's nodes with the class counts of training rows
     reaching each node."""

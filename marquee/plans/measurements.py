@@ -52,15 +52,20 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def best_raw_fit(data: DataFrame, k: int = 5, restarts: int = RESTARTS, seed: int = SEED,
-                 polish_rounds: int = 2000) -> dict:
-    """The lowest-cost of ``restarts`` seeded k-means fits on raw features
+def best_fit(data: DataFrame, space: str = "raw", columns: list[str] = FEATURES, k: int = 5, restarts: int = RESTARTS,
+             seed: int = SEED, polish_rounds: int = 2000) -> dict:
+    """The lowest-cost of ``restarts`` seeded k-means fits on ``columns``
     (each at most 20 rounds). If that fit stopped at the round limit before
     converging, it continues from its centres until no centre moves more
     than the tolerance, so every centre is the mean of its rows."""
-    fits = [Fit("raw", k, restart_seed(k, r, seed)) for r in range(restarts)]
-    results = fit_many(data, {"raw": FEATURES}, KEY, fits, silhouette=False)
-    return finish_best(data, results, k, polish_rounds)
+    fits = [Fit(space, k, restart_seed(k, r, seed)) for r in range(restarts)]
+    best = min(fit_many(data, {space: columns}, KEY, fits, silhouette=False), key=lambda r: (r["cost"], r["seed"]))
+    if not best["converged"]:
+        more = Fit(space, k, best["seed"], centres=best["centres"])
+        best = fit_many(data, {space: columns}, KEY, [more], max_iter=polish_rounds, silhouette=False)[0]
+        if not best["converged"]:
+            raise RuntimeError(f"k-means has not converged after {polish_rounds} more rounds")
+    return best
 
 
 def restart_seed(k: int, restart: int, seed: int = SEED) -> int:
@@ -69,25 +74,12 @@ def restart_seed(k: int, restart: int, seed: int = SEED) -> int:
     return seed + 1000 * k + restart
 
 
-def finish_best(data: DataFrame, results: list[dict], k: int, polish_rounds: int = 200) -> dict:
-    """The lowest-cost raw fit with k clusters, continued to convergence if
-    it stopped at the round limit."""
-    best = min((r for r in results if r["space"] == "raw" and r["k"] == k), key=lambda r: (r["cost"], r["seed"]))
-    if not best["converged"]:
-        # Finish the chosen fit: its centres must be the means of their rows.
-        more = Fit("raw", k, best["seed"], centres=[list(c) for c in best["centres"]])
-        best = fit_many(data, {"raw": FEATURES}, KEY, [more], max_iter=polish_rounds, silhouette=False)[0]
-        if not best["converged"]:
-            raise RuntimeError(f"k-means has not converged after {polish_rounds} more rounds")
-    return best
-
-
 def cluster_fit_predict(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Each complete measurement's cluster 0..k-1 and squared distance to
     its centre, from the best of ten seeded k-means fits."""
     data = spread(complete_measurements(spark, tables_dir)).persist()
     try:
-        best = best_raw_fit(data, k)
+        best = best_fit(data, k=k)
     finally:
         data.unpersist()
     return clustering.assign_to_centres(complete_measurements(spark, tables_dir), FEATURES,
@@ -99,6 +91,24 @@ def cluster_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering.cluster_letters(cluster_fit_predict(spark, tables_dir, 5), KEY)
 
 
+def raw_scaled_agreement(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """How far k clusters of the raw features agree with k clusters of the scaled ones.
+
+    One row for each pair of clusters: the rows in both, and their share of the raw cluster's.
+    """
+    data = spread(_both_spaces(spark, tables_dir)).persist()
+    try:
+        raw, scaled = best_fit(data, k=k), best_fit(data, "scaled", SCALED, k)
+    finally:
+        data.unpersist()
+    # Both clusters are assigned to the row itself, as measurements may be repeated.
+    rows = _both_spaces(spark, tables_dir)
+    assigned = clustering.assign_to_centres(rows, FEATURES, raw["centres"], SCALED).withColumnRenamed("prediction", "raw_cluster")
+    assigned = clustering.assign_to_centres(assigned, SCALED, scaled["centres"], ["raw_cluster"])
+    return clustering.agreement_table(assigned, "raw_cluster", "prediction", k, k).withColumnsRenamed(
+        {"cluster_a": "raw_cluster", "cluster_b": "scaled_cluster"})
+
+
 def _sweep_runs(spark: SparkSession, data: DataFrame, ks=range(2, 27), restarts: int = RESTARTS) -> list[dict]:
     fits = [Fit(space, k, restart_seed(k, r)) for space in ("raw", "scaled") for k in ks for r in range(restarts)]
     return fit_many(data, {"raw": FEATURES, "scaled": SCALED}, KEY, fits)
@@ -128,7 +138,7 @@ def cluster_measurements_job(spark: SparkSession, tables_dir: str, output_dir: s
     try:
         results = _sweep_runs(spark, data)
         _sweep_table(spark, results).write.mode("errorifexists").parquet(f"{out}/k_sweep")
-        best = best_raw_fit(data.select(KEY, *FEATURES), 5)
+        best = best_fit(data.select(KEY, *FEATURES))
     finally:
         data.unpersist()
     assigned = clustering.assign_to_centres(complete_measurements(spark, tables_dir), FEATURES,

@@ -94,3 +94,23 @@ def test_confusion_counts_cover_rows(spark, sf001):
     scored = classify.tree_classify(spark, sf001)
     conf = metrics.binary_confusion(scored.withColumn("p", F.col("prediction").cast("int")), "label", "p").first()
     assert sum(conf) == scored.count()
+
+
+def test_tuned_tree_quality(spark, sf001, monkeypatch):
+    monkeypatch.setattr(classification, "tree_grid_search", lambda train, *_, **__: (classification.fit_tree(train, 4, 32, 1), None))
+    row = classify.tuned_tree_quality(spark, sf001).first()
+    labels = {r.label: r["count"] for r in classify.Prepared(spark, sf001).valid.groupBy("label").count().collect()}
+    assert row.depth <= 4 and row.n_nodes > row.depth
+    assert (row.tp + row.fn, row.fp + row.tn) == (labels[1], labels[0])
+    assert row.precision == row.tp / (row.tp + row.fp) and row.recall == row.tp / (row.tp + row.fn)
+
+
+def test_predictions_of_new_specimens_follow_the_tree(spark, sf001):
+    """Each written prediction is the class of the leaf that the specimen's decisions end in."""
+    scored = {r.specimen_id: r.prediction for r in classify.classify_unlabeled(spark, sf001).collect()}
+    assert {r.specimen_id: r.prediction for r in classify.write_predictions_csv(spark, sf001).collect()} == scored
+    last = {}
+    for r in classify.tree_decision_paths(spark, sf001).collect():
+        last[r.specimen_id] = max(last.get(r.specimen_id, (0, 0)), (r.step, r.node))
+    classes = {r.node: r.prediction for r in classify.tree_node_profile(spark, sf001).select("node", "prediction").distinct().collect()}
+    assert scored == {i: classes[node] for i, (_, node) in last.items()}

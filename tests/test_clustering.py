@@ -132,3 +132,36 @@ def test_fits_do_not_depend_on_partitioning(spark):
         data.unpersist()
     for one, other in zip(*runs):
         assert np.allclose(one["centres"], other["centres"], rtol=1e-9, atol=1e-9)
+
+
+def test_far_from_the_origin(spark):
+    """Moving all rows by 1e8 changes no cluster and moves the centres along."""
+    rng = np.random.default_rng(21)
+    x = np.vstack([rng.normal(m, 0.5, (200, 2)) for m in (0, 3, 7)])
+    found = []
+    for shift in (0.0, 1e8):
+        data = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(x + shift)], "id long, a double, b double")
+        fits = fit_many(data, {"raw": ["a", "b"]}, "id", [Fit("raw", 3, 5), Fit("raw", 5, 6)])
+        found.append([sorted(map(tuple, np.array(f["centres"]) - shift)) for f in fits])
+        near = [((x[:, None] + shift - np.array(f["centres"])[None]) ** 2).sum(axis=2).argmin(axis=1) for f in fits]
+        assert [sorted(f["sizes"].values()) for f in fits] == [sorted(np.bincount(n).tolist()) for n in near]
+    for here, there in zip(*found, strict=True):
+        assert np.allclose(here, there, atol=1e-6)
+
+
+def test_every_cluster_has_rows(spark):
+    """As many clusters as different rows, however often one of them is repeated."""
+    rows = [(0.0, 0.0)] * 300 + [(float(i), 1.0) for i in range(1, 7)]
+    data = spark.createDataFrame([(i, *p) for i, p in enumerate(rows)], "id long, a double, b double").persist()
+    fits = fit_many(data, {"raw": ["a", "b"]}, "id", [Fit("raw", k, seed) for k in (5, 7, 9) for seed in range(4)])
+    assert [len(f["sizes"]) for f in fits] == [5] * 4 + [7] * 8
+    assert all(f["cost"] < 1e-9 for f in fits if f["k"] > 5)
+
+
+def test_raw_and_scaled_clusters_agree(spark, sf001):
+    table = measurements.raw_scaled_agreement(spark, sf001).collect()
+    assert {(r.raw_cluster, r.scaled_cluster) for r in table} == {(a, b) for a in range(5) for b in range(5)}
+    rows = measurements.complete_measurements(spark, sf001).count()
+    assert sum(r.n for r in table) == rows
+    assert sum(max(r.n for r in table if r.raw_cluster == a) for a in range(5)) >= 0.8 * rows
+    assert all(math.isclose(sum(r.share for r in table if r.raw_cluster == a), 1) for a in range(5))
