@@ -7,9 +7,9 @@ text, and a page that marks its article has its main text there.
 All other text is judged by repetition. The words around the articles of one
 host's pages are put into one long sequence, and its suffixes are ordered by
 their first words, so that equal runs of ``least_run`` words become neighbours.
-Runs that enough different pages of the host have are boilerplate; what they
-cover is removed. Copies of a page count as one page, and a passage that a
-second page quotes stays on both (see ``pages_needed``).
+Runs that more than half of the host's different pages have are boilerplate; blocks
+that they cover from end to end are removed. Copies of a page count as one page, and
+a phrase or passage that some pages share stays on all of them.
 
 Hosts are cut into groups of pages of bounded size, so a host may hold most
 of all pages. The groups' runs are hashed and their pages added up over the
@@ -20,7 +20,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,86 +30,148 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.components import write_table
 from marquee.llm.words import mix
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>|[^<]++|<", re.S)
-_ATTRIBUTE = re.compile(r"(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)|\b(hidden)\b", re.I)
-_RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "object"}
-_APART = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
+# Text, comments, and tags with their attributes by the HTML rules: a quote opens a value only behind an equals sign,
+# and one that never closes is an ordinary character. Every repetition keeps what it has, so no page takes long.
+_TOKEN = re.compile(
+    r"""[^<]++|<!--.*?(?:-->|\Z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*+>?+|
+    <(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)
+    (?P<attributes>(?:[\s/]++|[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)?+|=)*+)(?P<whole>>?)|<""", re.S | re.X)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)?+""")
+_TELLING = re.compile("class|id|role|hidden", re.I)
+_RAW = {"script", "style", "iframe", "textarea", "title"}
+_APART = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", "noscript", "template", "svg", "object"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
            "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "del"}
+#: Elements that end an open one of the same group, unless one of the others was opened in between.
+_SIBLINGS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+             "td": (("td", "th"), ("table",)), "th": (("td", "th"), ("table",)), "tr": (("tr",), ("table",)),
+             "option": (("option",), ("select",))}
 _LARGE_HOSTS = 200_000
 _HOST = 0  # stands for a run that every page of a host has
-_ENOUGH = 8  # more different pages than these change no decision
-#: Words in a class, id or role that mark an element as something beside the main text.
+#: Class names, ids and roles that mark an element as something beside the main text, also joined to each other
+#: or to one of the plain words.
 _APART_NAMES = {
-    "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "footer", "header", "menu", "modal", "nav",
+    "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "commentlist",
+    "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "footer", "header", "menu", "modal", "nav",
     "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "search", "share", "sidebar", "social",
     "sponsor", "sponsored", "subscribe", "toolbar"}
+_PLAIN_NAMES = {"area", "bar", "block", "body", "bottom", "box", "container", "form", "inner", "item", "items", "left", "links", "list",
+                "main", "outer", "page", "panel", "right", "section", "site", "top", "widget", "wrap", "wrapper"}
+
+
+@lru_cache(100_000)
+def _is_apart_name(name: str) -> bool:
+    parts = set(re.split(r"[^a-z0-9]+", name)) - {""}
+    return bool(parts & _APART_NAMES) and parts <= _APART_NAMES | _PLAIN_NAMES
+
+
+def _roles(name: str, attributes: str) -> tuple[bool, bool, bool]:
+    """Whether a start tag marks an article, whether it sets its text apart, and whether as readers' comments."""
+    main, apart, comments = name in ("article", "main"), name in _APART, False
+    if _TELLING.search(attributes):
+        for key, value in _ATTRIBUTE.findall(attributes):
+            key, value = key.lower(), value.strip("\"'").lower()
+            names = [n for n in value.split() if _is_apart_name(n)] if key in ("class", "id", "role") else []
+            apart |= key == "hidden" or bool(names)
+            comments |= any("comment" in n for n in names)
+            main |= key == "role" and value == "main"
+    apart &= name not in ("html", "body", "main")
+    return main, apart, apart and comments
 
 
 def page_blocks(page: str) -> list[tuple[str, bool, bool]]:
-    """The blocks of a page in order: text, whether in a marked article, whether markup sets it apart."""
-    blocks: list[tuple[str, bool, bool]] = []
+    """The blocks of a page in order: text, whether in a marked article, whether markup sets it apart.
+
+    An element isn't set apart if the page's only marked articles lie inside such elements
+    and it holds one of them. Comments hold no article. What follows an unfinished last tag belongs to that tag.
+    """
+    found: list[tuple[str, bool, tuple]] = []
     text: list[str] = []
-    main = apart = None  # the open element that marks the article or sets text apart, with its depth
+    # Open elements: name, whether in an article, and the innermost element around that is set apart, as
+    # (where it starts, the next one around it, whether in comments).
+    stack: list[tuple[str, bool, tuple]] = [("", False, ())]
+    opened: Counter[str] = Counter()
+    holders: set[int] = set()
+    free = False  # is an article outside all that is set apart?
 
     def close() -> None:
         if joined := " ".join(html.unescape("".join(text)).split()):
-            blocks.append((joined, main is not None, apart is not None))
+            found.append((joined, *stack[-1][1:]))
         text.clear()
 
+    def leave(names: tuple[str, ...], until: tuple[str, ...] = ("article", "main")) -> None:
+        if not any(opened[n] for n in names):
+            return
+        inline = names[0] in _INLINE
+        for i in range(len(stack) - 1, 0, -1):
+            if stack[i][0] in names:
+                if stack[i - 1][1] != stack[-1][1] or stack[i - 1][2] is not stack[-1][2]:
+                    close()
+                opened.subtract(n for n, *_ in stack[i:])
+                del stack[i:]
+                return
+            if stack[i][0] in until or inline and stack[i][0] not in _INLINE:
+                return
+
     at = 0
-    while at < len(page) and (token := _TOKEN.match(page, at)):
+    while at < len(page):
+        token = _TOKEN.match(page, at)
         at = token.end()
-        name = (token[2] or "").lower()
-        if not name:
-            if token[0][:1] != "<" or token[0] == "<":
+        if not token["name"]:
+            if token[0][0] != "<" or token[0] == "<":
                 text.append(token[0])
             continue
-        ends = bool(token[1])
-        if name in _RAW:
-            if not ends and not token[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
-            continue
+        if not token["whole"]:
+            break
+        name = token["name"].lower()
         if name not in _INLINE:
             close()
+        if token["end"]:
+            leave((name,), () if name in ("article", "main", "body", "html") else ("article", "main"))
+            continue
+        if name in _RAW:
+            if token["attributes"].endswith("/"):
+                continue
+            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
+            at = end.end() if end else len(page)
+            continue
+        if name not in _INLINE and name != "br":
+            leave(("p",))
+        if name in _SIBLINGS:
+            leave(*_SIBLINGS[name])
         if name in _VOID:
             continue
-        names: set[str] = set()
-        if not ends and token[3]:
-            for key, value, hidden in _ATTRIBUTE.findall(token[3]):
-                names.update(re.split(r"[^a-z0-9]+", value.lower()))
-                if hidden:
-                    names.add("popup")
-        if apart is not None:
-            if name == apart[0]:
-                close()
-                apart = (name, apart[1] + (-1 if ends else 1))
-                apart = apart if apart[1] else None
-        elif not ends and name not in ("html", "body", "article", "main") and (name in _APART or names & _APART_NAMES):
+        main, apart, comments = _roles(name, token["attributes"])
+        _, inside, around = stack[-1]
+        if apart:
             close()
-            apart = (name, 1)
-        elif main is not None:
-            if name == main[0]:
-                main = (name, main[1] + (-1 if ends else 1))
-                main = main if main[1] else None
-        elif not ends and (name in ("article", "main") or "main" in names and "role" in token[3].lower()):
-            main = (name, 1)
+            around = (at, around, comments or bool(around) and around[2])
+        main &= not (around and around[2])
+        if main and not inside:
+            free |= not around
+            outer = around
+            while outer and outer[0] not in holders:
+                holders.add(outer[0])
+                outer = outer[1]
+        if apart or name not in _INLINE or len(stack) < 1000:
+            stack.append((name, inside or main, around))
+            opened[name] += 1
     close()
-    return blocks
+
+    # All that lies around a holder is a holder too, so the innermost element decides.
+    return [(t, main, bool(around) and (free or around[0] not in holders)) for t, main, around in found]
 
 
 def pages_needed(pages: int) -> int:
     """On how many of a host's different pages a run must stand to be boilerplate.
 
-    More than half of them, but three at least (both, if there are only two) and
-    five at most, so that the menu of a small part of a large host is found.
+    More than half of them, and three at least (both, if there are only two).
     """
-    return max(2, min(pages, max(3, min(5, pages // 2 + 1))))
+    return max(2, min(pages, 3), pages // 2 + 1)
 
 
 def word_runs(pages: list[list[str]], least_run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,49 +229,56 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
                  pa.array(around, pa.list_(pa.struct([("text", pa.string()), ("apart", pa.bool_())])))],
                 ["id", "url", "article", "around"])
 
-    parsed = (pages.select(id_col, url_col, html_col).mapInArrow(
+    parsed = write_table(pages.select(id_col, url_col, html_col).mapInArrow(
         parse, f"id {kind}, url {url_kind}, article string, around array<struct<text: string, apart: boolean>>")
-        .withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/]*://([^/?#]*)", 1)), F.lit(""))))
-    hosts = pages.select(F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^:/]*://([^/?#]*)", 1)), F.lit("")).alias("host"))
+        .withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/]*://([^/?#]*)", 1)), F.lit(""))), "page-blocks")
+    hosts = parsed.select("host")
     group = max(group_pages, hosts.count() // _LARGE_HOSTS)
     # Each of these hosts has more than group pages, so there are at most _LARGE_HOSTS of them to send to all tasks.
     large = hosts.groupBy("host").count().where(F.col("count") > group).select("host", F.ceil(F.col("count") / group).alias("groups"))
     dealt = parsed.join(F.broadcast(large), "host", "left").withColumn(
-        "part", F.pmod(F.xxhash64("id", "url"), F.coalesce("groups", F.lit(1))))
+        "part", F.pmod(F.xxhash64("around.text"), F.coalesce("groups", F.lit(1))))  # copies of a page meet in one group
 
     def runs_of_group(group: pd.DataFrame) -> pd.DataFrame:
         _, owner, runs = word_runs([text.split(" ") for text in group["words"]], least_run)
         pages = pd.util.hash_array(group["words"].to_numpy(object)).view(np.int64)  # copies of a page are one page
         able = np.unique(owner)
         found = pd.DataFrame({"run": np.append(runs, np.full(len(able), _HOST)), "page": pages[np.append(owner, able)]}).drop_duplicates()
-        if group["groups"].iloc[0] == 1:  # no other group can have these runs
-            found = found[found.duplicated("run", keep=False)]
-        found = found[found.groupby("run").cumcount() < _ENOUGH]
-        return found.assign(host=group["host"].iloc[0], part=group["part"].iloc[0])[["host", "part", "run", "page"]]
+        found = found.groupby("run", as_index=False).size().rename(columns={"size": "pages"})
+        if group["groups"].iloc[0] == 1 and len(found):  # no other group can have these runs
+            found = found[found["pages"] >= pages_needed(int(found.loc[found["run"] == _HOST, "pages"].iloc[0]))]
+        return found.assign(host=group["host"].iloc[0], groups=group["groups"].iloc[0])[["host", "groups", "run", "pages"]]
 
     def without_repeats(group: pd.DataFrame, repeats: pd.DataFrame) -> pd.DataFrame:
         words = [[w for block in around for w in block["text"].split(" ")] for around in group["around"]]
         texts = []
         if words:
             starts, _, runs = word_runs(words, least_run)
-            needed = pages_needed(int(repeats.loc[repeats["run"] == _HOST, "pages"].max())) if len(repeats) else 0
-            starts = starts[np.isin(runs, repeats.loc[repeats["pages"] >= needed, "run"].to_numpy(np.int64))]
+            starts = starts[np.isin(runs, repeats["run"].to_numpy(np.int64))]
             change = np.zeros(sum(len(page) + 1 for page in words) + 1, np.int64)
             np.add.at(change, starts, 1)
             np.add.at(change, starts + least_run, -1)
             covered, at = np.cumsum(change) > 0, 0
-            for around, page in zip(group["around"], words, strict=True):
-                apart = np.repeat([b["apart"] for b in around], [b["text"].count(" ") + 1 for b in around]).astype(bool)
-                drop = covered[at:at + len(page)] | apart
-                texts.append(" ".join(w for w, d in zip(page, drop.tolist(), strict=True) if not d))
-                at += len(page) + 1
+            for around in group["around"]:
+                kept = []
+                for block in around:
+                    end = at + block["text"].count(" ") + 1
+                    if not block["apart"] and not covered[at:end].all():
+                        kept.append(block["text"])
+                    at = end
+                texts.append(" ".join(kept))
+                at += 1
         return pd.DataFrame({"id": group["id"], "url": group["url"], "text": pd.Series(texts, group.index, object)})
 
     runs = (dealt.where(F.size("around") > 0)
             .select("host", "part", F.coalesce("groups", F.lit(1)).alias("groups"), F.array_join("around.text", " ").alias("words"))
-            .groupBy("host", "part").applyInPandas(runs_of_group, "host string, part long, run long, page long"))
-    repeats = (runs.groupBy("host", "run").agg(F.collect_set("part").alias("parts"), F.size(F.collect_set("page")).alias("pages"))
-               .where(F.col("pages") > 1).select("host", F.explode("parts").alias("part"), "run", "pages"))
+            .groupBy("host", "part").applyInPandas(runs_of_group, "host string, groups long, run long, pages long"))
+    counts = runs.groupBy("host", "groups", "run").agg(F.sum("pages").alias("pages"))
+    counts = write_table(counts, "runs") if not large.isEmpty() else counts
+    total = counts.where(F.col("run") == _HOST).select("host", F.col("pages").alias("total"))
+    half = F.greatest(F.lit(2), F.least("total", F.lit(3)), F.floor(F.col("total") / 2) + 1)  # as pages_needed
+    repeats = (counts.where(F.col("run") != _HOST).join(total, "host").where(F.col("pages") >= half)
+               .select("host", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("part"), "run"))
     unmarked = dealt.where(F.col("article").isNull()).select("host", "part", "id", "url", "around").groupBy("host", "part").cogroup(
         repeats.groupBy("host", "part")).applyInPandas(without_repeats, f"id {kind}, url {url_kind}, text string")
     found = parsed.where(F.col("article").isNotNull()).select("id", "url", F.col("article").alias("text")).union(unmarked)

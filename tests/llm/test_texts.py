@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -195,7 +196,51 @@ def test_copied_and_quoted_pages_keep_their_text(spark):
 
 
 def test_repeats_are_found_on_the_whole_host(spark):
-    menu = "home news sports weather travel about contact imprint help"
-    own = [" ".join(f"{word}{i}" for word in STORY.split()[:12]) for i in range(40)]
-    pages = [f"{menu}</p><p>{text}" if i % 8 == 0 else text for i, text in enumerate(own)]
-    assert page_texts(spark, pages) == page_texts(spark, pages, group_pages=2) == own
+    """A menu that most pages have goes, a phrase that five of sixty have stays; in one group of pages or many."""
+    menu, phrase = "home news sports weather travel about contact imprint help", "as our readers know from all our earlier reports"
+    own = [" ".join(f"{word}{i}" for word in STORY.split()[:12]) for i in range(60)]
+    own = [f"{text} {phrase} {text[::-1]}" if i % 12 == 0 else text for i, text in enumerate(own)]
+    pages = [f"{menu}</p><p>{text}" if i % 5 else text for i, text in enumerate(own)]
+    assert page_texts(spark, pages) == page_texts(spark, pages, group_pages=7) == own
+
+
+def test_runs_match_brute_force():
+    draw = np.random.default_rng(9)
+    pages = [[f"w{x}" for x in draw.integers(0, 4, size)] for size in (0, 2, 3, 40, 41, 60)]
+    joined = [w for page in pages for w in [*page, None]]
+    starts, owner, runs = main_text.word_runs(pages, 3)
+    want = [i for i in range(len(joined)) if len(joined[i:i + 3]) == 3 and None not in joined[i:i + 3]]
+    assert starts.tolist() == want and [joined[:i].count(None) for i in want] == owner.tolist()
+    same = {}
+    for i, run in zip(want, runs.tolist(), strict=True):
+        assert same.setdefault(tuple(joined[i:i + 3]), run) == run
+    assert len(set(same.values())) == len(same)
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ('<div style="overflow:hidden"><article>Own</article></div>', "Own"),
+    ('<article><p aria-hidden="false">Own</p><p hidden>no</p></article>', "Own"),
+    ('<div class="content no-sidebar"><article>Own</article></div>', "Own"),
+    ('<div class="page-header"><article>Own</article></div>', "Own"),
+    ('<article><p class="ad">Buy<p>Own text</article>', "Own text"),
+    ('<article>Own<ol class="commentlist"><li>I agree</ol></article>', "Own"),
+    ("<article><a title=it's>Own</a> text isn't lost</article>", "Own text isn't lost"),
+    ('<article><a title="open>Own</a> text</article>', "Own text"),
+    ('<article>Own</article><div class="comments"><article>I agree</article></div>', "Own"),
+    ('<p>Own</p><div class="comments"><article class="x">I agree</article></div>', "Own"),
+    ('<article>Own</article><aside><article>Teaser</article></aside>', "Own"),
+    ("<article><ul><li>a<li>b<ul><li>c</ul></ul><b>d<p>e</b>f</article>", "a b c d ef"),
+    ("<article><span class='ad'>Buy</span>Own</div> text</article>", "Own text"),
+    ("<!DOCTYPE html><?x?></ bogus><article>1 < 2 &amp; 3<br/>4</article", "1 < 2 & 3 4"),
+])
+def test_ordinary_markup_keeps_the_article(page, text):
+    blocks = main_text.page_blocks(page)
+    marked = any(main for _, main, _ in blocks)
+    assert " ".join(t for t, main, apart in blocks if not apart and main == marked) == text
+
+
+@pytest.mark.parametrize("part", ["a <b ", "<", "<a x=", "<a x='", '<a x="', "</", "<!", "<!--", "<b>", "<div class=ad>", "</div>", "<li><div>", "<svg>"])
+def test_long_odd_pages_take_little_time(part):
+    start = time.process_time()
+    main_text.page_blocks(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20
