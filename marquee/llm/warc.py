@@ -14,8 +14,11 @@ So are all payloads if the schema asked for has no ``payload`` column.
 A revisit record holds the headers of the response but no payload; it names
 the record with the same payload, whose length and digest it repeats.
 
-Folders are opened through pyarrow, so any store it knows works: a shared
-mount, HDFS or an object store.
+Folders may lie on a shared mount, HDFS or an object store, named as Spark names
+them; one without a scheme lies in the cluster's default store. Files are opened
+through pyarrow, which finds credentials in the usual settings of each store. A
+folder that isn't there can't be read, which also shows a folder that only some
+machines see.
 """
 
 from __future__ import annotations
@@ -44,6 +47,16 @@ _CHUNK = 1 << 18
 _BATCH_BYTES = 8 << 20
 
 
+def full_path(path: str, default_store: str) -> str:
+    """The name by which pyarrow opens what Spark calls ``path``."""
+    if not urlsplit(path).scheme:
+        path = default_store.rstrip("/") + path if urlsplit(default_store).netloc else path
+    scheme, _, rest = path.partition(":")
+    if scheme in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    return f"/dbfs/{rest.lstrip('/')}" if scheme == "dbfs" else path
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if urlsplit(path).scheme else (fs.LocalFileSystem(), path)
 
@@ -102,6 +115,7 @@ class _Writer(DataSourceArrowWriter):
 
     def commit(self, messages: list[_Written | None]) -> None:
         store, folder = _open(self.path)
+        store.create_dir(folder, recursive=True)
         for message in messages:
             if message and message.name:
                 store.move(f"{folder}/_{message.name}", f"{folder}/{message.name}")
@@ -162,7 +176,7 @@ def read_records(raw: pa.NativeFile, wanted: dict[str, set[str]], with_payload:
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         row = {name: fields.get(header) for name, header in _HEADERS.items()}
         for name in ("record_id", "refers_to"):
-            row[name] = row[name] and _plain(row[name][1:-1])
+            row[name] = row[name] and _plain(row[name][1:-1]) or None
         row["target_uri"] = row["target_uri"] and _plain(row["target_uri"]) if row["target_uri"] else row["target_uri"]
         row["payload_digest"] = (row["payload_digest"] or "").removeprefix("sha1:") or None
         size = int(fields["Content-Length"])
@@ -198,7 +212,7 @@ class _Reader(DataSourceReader):
 
     def partitions(self) -> Sequence[InputPartition]:
         store, folder = _open(self.path)
-        files = [f for f in store.get_file_info(fs.FileSelector(folder, recursive=True, allow_not_found=True))
+        files = [f for f in store.get_file_info(fs.FileSelector(folder, recursive=True))
                  if f.type == fs.FileType.File and not f.base_name.startswith(("_", "."))]
         groups: list[list[str]] = []
         room = 0
@@ -228,7 +242,12 @@ class _Reader(DataSourceReader):
 
 
 class WarcDataSource(DataSource):
-    """Reads any of the columns of ``SCHEMA``; writes rows that have all of them."""
+    """Reads any of the columns of ``SCHEMA``; writes rows that have all of them.
+
+    An empty record id is read as null.
+    """
+
+    default_store = "file:///"
 
     @classmethod
     def name(cls) -> str:
@@ -238,13 +257,14 @@ class WarcDataSource(DataSource):
         return SCHEMA
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        return _Reader(self.options["path"], schema, int(self.options.get("split_bytes", 128 << 20)))
+        return _Reader(full_path(self.options["path"], self.default_store), schema, int(self.options.get("split_bytes", 128 << 20)))
 
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
-        return _Writer(self.options["path"], overwrite)
+        return _Writer(full_path(self.options["path"], self.default_store), overwrite)
 
 
 def register(spark: SparkSession) -> None:
     """Make the format known to a session, with filter push-down."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcDataSource)
+    store = spark._jsc.hadoopConfiguration().get("fs.defaultFS") or WarcDataSource.default_store
+    spark.dataSource.register(type("SessionWarcDataSource", (WarcDataSource,), {"default_store": store}))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm import queries, sorted_lists, vector_links, warc, web_archive
@@ -113,3 +114,22 @@ def test_archived_pages_decode_payloads_of_responses_only(spark, tmp_path, capsy
     scans = [line for line in plan.splitlines() if "BatchScan warc" in line]
     assert ["payload#" in scan for scan in scans] == [True, False]
     assert "= response" not in plan and "= revisit" not in plan  # the reader itself passes over other records
+
+
+def test_folders_are_those_spark_means(spark, tmp_path):
+    names = {"/a/b": "hdfs://host:9000/a/b", "s3a://bucket/a": "s3://bucket/a", "dbfs:/a": "/dbfs/a", "file:/a": "file:/a"}
+    assert {path: warc.full_path(path, "hdfs://host:9000") for path in names} == names
+    assert warc.full_path("/a", "file:///") == "/a"
+    warc.register(spark)
+    with pytest.raises(Exception, match="nowhere"):
+        spark.read.format("warc").load(str(tmp_path / "nowhere")).count()
+
+
+def test_pages_without_an_id(spark, tmp_path):
+    # Made-up pages.
+    page = "<p>x</p>" * 300
+    rows = [(None, "u", page), (5, "v", page), (None, "w", "short"), (None, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.archived_pages(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to or 0) for r in found) == [
+        (0, 0, "response", 0), (0, 5, "response", 0), (0, 2400, "revisit", 5), (5, 2400, "response", 0)]
