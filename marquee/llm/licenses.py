@@ -3,9 +3,8 @@
 Phrases are counted wherever their words stand one after another.
 
 Templates are found by an exact set-similarity join. A statement may be wrapped
-over several lines, so the blocks compared are runs of neighbouring lines: from
-each line on as many as a statement that begins in it can reach. Each block is a
-set of words; a template matches a block that holds at least ``threshold`` of
+over several lines, or stand within a very long one, so the blocks compared are
+runs of words, as long as the template with a quarter more. Each block is a set of words; a template matches a block that holds at least ``threshold`` of
 its distinct words. All words of the templates are ordered by how many
 lines of the corpus hold them, rarest first. A block that matches must hold
 one of a template's first ``size - needed + 1`` words (prefix filter), be
@@ -169,22 +168,18 @@ def _match_templates(found: Words, vocabulary: np.ndarray, rank_of: np.ndarray,
     place = np.minimum(np.searchsorted(vocabulary, found.hashes), len(vocabulary) - 1)
     known = np.flatnonzero(vocabulary[place] == found.hashes)
     ranks = rank_of[place[known]]
-    line = _lines(found)
-    begins = np.flatnonzero(np.diff(line, prepend=-1))  # the first word of each line that has words
-    ends = np.append(begins[1:], len(line))
-    text = np.searchsorted(found.first, begins, "right") - 1
     for template in templates:
         rare = known[np.isin(ranks, template.prefix)]
         if not len(rare):
             continue
         inside = np.isin(ranks, template.ranks)
         at, held = known[inside], ranks[inside]
-        last = np.minimum(ends + template.reach, found.first[text + 1]) - 1
-        stops = ends[np.searchsorted(begins, last, "right") - 1]
-        low, high = np.searchsorted(at, begins), np.searchsorted(at, stops)
-        able = (high - low >= template.needed) & (np.searchsorted(rare, stops) > np.searchsorted(rare, begins))
+        # A block runs from one of the template's words as far as the template reaches, over lines but within its text.
+        stops = np.minimum(at + template.reach, found.first[np.searchsorted(found.first, at, "right")])
+        high = np.searchsorted(at, stops)
+        able = (high - np.arange(len(at)) >= template.needed) & (np.searchsorted(rare, stops) > np.searchsorted(rare, at))
         for block in np.flatnonzero(able).tolist():
-            if share := template.share(np.unique(held[low[block]:high[block]])):
-                number = int(text[block])
+            if share := template.share(np.unique(held[block:high[block]])):
+                number = int(np.searchsorted(found.first, at[block], "right") - 1)
                 named.setdefault(number, set()).add(template.label)
                 shares[number] = max(shares.get(number, 0.0), share)

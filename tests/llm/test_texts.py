@@ -168,6 +168,31 @@ def test_documents_are_packed_by_pieces(spark, tmp_path):
         assert {r.doc_id: r.n for r in packed.groupBy("doc_id").agg(F.sum("piece_length").alias("n")).collect()} == want
 
 
+def test_license_templates_match_brute_force(spark):
+    """Every window of words against every template, in made-up texts on one line and on many."""
+    draw = np.random.default_rng(12)
+    texts = []
+    for template, _ in licenses.TEMPLATES:
+        words = template.split()
+        for gap, missing in ((0, 0), (0, 3), (0, 6), (1, 0), (400, 0), (0, 1)):
+            kept = [w for i, w in enumerate(words) if i not in set(draw.choice(len(words), missing, replace=False).tolist())]
+            spaced = [x for i, w in enumerate(kept) for x in [w, *["filler"] * (gap if i % 5 == 0 or gap > 1 else 0)]]
+            texts += [" ".join(["before"] * 50 + spaced + ["after"] * 50), "\n * ".join(spaced)]
+
+    def plain(text):
+        found, words = set(), re.findall("[a-z0-9]+", text)
+        for template, label in licenses.TEMPLATES:
+            listed = re.findall("[a-z0-9]+", template)
+            needed, reach = -(-len(set(listed)) * 8 // 10), -(-len(listed) * 10 // 8)
+            if any(len(set(words[i:i + reach]) & set(listed)) >= needed for i in range(len(words))):
+                found.add(label)
+        return ",".join(sorted(found))
+
+    got = {r.doc_id: r.labels for r in licenses.find_licenses(documents(spark, texts), phrases=[]).collect()}
+    assert got == {i: plain(text) for i, text in enumerate(texts)}
+    assert "" in got.values() and "gpl-3" in got.values()
+
+
 def test_main_text_of_pages(spark):
     menu = "<div>home news sports weather travel about contact imprint help</div>"
     pages = [
