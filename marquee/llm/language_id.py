@@ -4,8 +4,8 @@ A text becomes a vector of its character trigrams: counts under a square
 root, times the trigram's inverse document frequency, scaled to length one.
 Each language has several centroids, the means of clusters of its labelled
 texts. A text gets the language of the centroid with the largest cosine; a
-text further from that centroid than the language's own texts ever are is
-rejected.
+text much further from that centroid than nearly all of the language's own
+texts, judged by centroids that they didn't shape, is rejected.
 
 The model is fitted on at most ``rows_per_language`` labelled texts of each
 language, chosen by a hash of their id. Whole texts are used throughout.
@@ -13,13 +13,16 @@ language, chosen by a hash of their id. Whole texts are used throughout.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.components import write_table
 from marquee.llm.words import text_bytes
 
 UNKNOWN = "und"
@@ -80,16 +83,22 @@ def _clusters(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
+def _own_cosines(rows: np.ndarray, k: int) -> np.ndarray:
+    """Cosines of a language's texts with centroids of its other texts."""
+    halves = rows[::2], rows[1::2]
+    return np.concatenate([(own @ _clusters(other, k).T).max(axis=1) for own, other in (halves, halves[::-1])] if len(rows) > 1 else [[0.0]])
+
+
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        language_col: str = "lang", rows_per_language: int = 400,
-                       centroids_per_language: int = 4, slack: float = 0.25,
+                       centroids_per_language: int = 4, slack: float = 0.33,
                        max_languages: int = 500) -> LanguageModel:
     """Learn centroids from labelled texts.
 
     Rows with a null text or language are left out. Texts are chosen per
     language by the smallest hash of their id, so the choice doesn't depend on
-    partitioning. ``slack`` times the smallest cosine between a learning text
-    and its own language's centroids is the rejection limit. Without labelled
+    partitioning. A text is rejected below ``slack`` times the cosine that all but one in a
+    hundred texts of the language reach with centroids of the others. Without labelled
     texts the model knows no language and rejects every text. More than
     ``max_languages`` languages raise ValueError.
     """
@@ -107,26 +116,34 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
         return pa.array(rows, pa.list_(pa.float32()))
 
     # At most rows_per_language ids for each language: bounded, so they are sent to the texts.
-    rows = texts.join(F.broadcast(chosen), "id").select("id", "language", vector("text").alias("vector")).toArrow()
-    rows = rows.sort_by([("language", "ascending"), ("id", "ascending")])
-    names = np.array(rows["language"].to_pylist(), dtype=object)
-    languages = sorted(set(names))
-    if len(languages) > max_languages:
-        raise ValueError(f"{len(languages)} languages are labelled; at most {max_languages} can be learned")
-    if not languages:
+    rows = write_table(texts.join(F.broadcast(chosen), "id").select("id", "language", vector("text").alias("vector")), "language-vectors")
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(DIMENSIONS + 1, np.int64)  # the last one counts the texts
+        for batch in batches:
+            total[:-1] += (batch.column(0).flatten().to_numpy().reshape(-1, DIMENSIONS) > 0).sum(axis=0)
+            total[-1] += len(batch)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(DIMENSIONS + 1)), pa.array(total)], ["trigram", "texts"])
+
+    held = np.zeros(DIMENSIONS + 1)
+    for trigram, n in rows.select("vector").mapInArrow(holders, "trigram long, texts long").groupBy("trigram").agg(F.sum("texts")).collect():
+        held[trigram] = n
+    idf = (np.log((1 + held[-1]) / (1 + held[:-1])) + 1).astype(np.float32)
+
+    def learn(group: pd.DataFrame) -> pd.DataFrame:
+        own = _scaled(np.stack(group.sort_values("id")["vector"]) * idf)
+        floor = slack * float(np.quantile(_own_cosines(own, centroids_per_language), 0.01))
+        return pd.DataFrame({"language": group["language"].iloc[0], "centroid": list(_clusters(own, centroids_per_language)), "floor": floor})
+
+    # Each language is learned in a task of its own; only its few centroids reach the driver.
+    if (known := rows.select("language").distinct().count()) > max_languages:
+        raise ValueError(f"{known} languages are labelled; at most {max_languages} can be learned")
+    found = rows.groupBy("language").applyInPandas(learn, "language string, centroid array<float>, floor double").collect()
+    if not found:
         return LanguageModel([UNKNOWN], np.zeros((1, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32), np.ones(1))
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
-    idf = (np.log((1 + len(vectors)) / (1 + (vectors > 0).sum(axis=0))) + 1).astype(np.float32)
-    vectors = _scaled(vectors * idf)
-    owners, centroids, floor = [], [], []
-    for language in languages:
-        own = vectors[names == language]
-        centres = _clusters(own, centroids_per_language)
-        nearest = (own @ centres.T).max(axis=1)
-        owners += [language] * len(centres)
-        floor += [slack * float(nearest[nearest > 0].min(initial=1.0))] * len(centres)
-        centroids.append(centres)
-    return LanguageModel(owners, np.concatenate(centroids), idf, np.array(floor))
+    found.sort(key=lambda row: row["language"])
+    return LanguageModel([row["language"] for row in found], np.array([row["centroid"] for row in found], np.float32), idf,
+                         np.array([row["floor"] for row in found]))
 
 
 def _has_letter(text: str | None) -> bool:
