@@ -102,11 +102,13 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     texts the model knows no language and rejects every text. More than
     ``max_languages`` languages raise ValueError.
     """
-    order = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
     chosen = (labelled.select(F.col(id_col).alias("id"), F.col(language_col).alias("language"))
               .where(F.col("language").isNotNull() & F.col("id").isNotNull())
-              .withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= rows_per_language).drop("place"))
+              .withColumn("deal", F.pmod(F.xxhash64("id"), F.lit(256))))
+    for by in (["language", "deal"], ["language"]):  # many tasks choose first, however many texts one language has
+        place = F.row_number().over(Window.partitionBy(*by).orderBy(F.xxhash64("id"), "id"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= rows_per_language).drop("place")
+    chosen = chosen.drop("deal")
     texts = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
 
     @F.arrow_udf("array<float>")
