@@ -53,16 +53,16 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def best_fit(data: DataFrame, space: str = "raw", columns: list[str] = FEATURES, k: int = 5, restarts: int = RESTARTS,
-             seed: int = SEED, polish_rounds: int = 2000) -> dict:
+             seed: int = SEED, polish_rounds: int = 2000, id_col: str = KEY) -> dict:
     """The lowest-cost of ``restarts`` seeded k-means fits on ``columns``
     (each at most 20 rounds). If that fit stopped at the round limit before
     converging, it continues from its centres until no centre moves more
     than the tolerance, so every centre is the mean of its rows."""
     fits = [Fit(space, k, restart_seed(k, r, seed)) for r in range(restarts)]
-    best = min(fit_many(data, {space: columns}, KEY, fits, silhouette=False), key=lambda r: (r["cost"], r["seed"]))
+    best = min(fit_many(data, {space: columns}, id_col, fits, silhouette=False), key=lambda r: (r["cost"], r["seed"]))
     if not best["converged"]:
         more = Fit(space, k, best["seed"], centres=best["centres"])
-        best = fit_many(data, {space: columns}, KEY, [more], max_iter=polish_rounds, silhouette=False)[0]
+        best = fit_many(data, {space: columns}, id_col, [more], max_iter=polish_rounds, silhouette=False)[0]
         if not best["converged"]:
             raise RuntimeError(f"k-means has not converged after {polish_rounds} more rounds")
     return best
