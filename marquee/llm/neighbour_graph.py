@@ -8,12 +8,15 @@ Vectors are inserted, and searched for, many at a time.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _LINKS = 12
 _MOST_LINKS = 24
 _COARSER = 16
 _AT_ONCE = 256
+_WHOLE_AT_ONCE = 128
 _STEP = 4
 
 
@@ -119,36 +122,49 @@ def build(vectors: np.ndarray, beam: int = 32) -> list[np.ndarray]:
 
 
 def links_above(vectors: np.ndarray, graph: list[np.ndarray], asked: np.ndarray, least: float, beam: int = 32,
-                audited: int = 128, least_recall: float = 0.99) -> tuple[np.ndarray, np.ndarray]:
+                audited: int = 512, least_recall: float = 0.99, own: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (position asked, position in the graph) with a cosine of at least ``least``, to be verified.
 
-    A sample of the vectors asked is also compared with the whole graph. While the
-    beam finds too small a share of their links, it is doubled. Where it ends among links, so that there may be
-    more, it is widened to the whole graph for that vector.
+    They come in parts, as a large group of near copies has more of them than fit in memory. A sample of the vectors asked is also compared with the whole graph. While the
+    beam finds too small a share of the links of its average vector, it is doubled. Where it ends among
+    links, so that there may be more, it is widened to the whole graph for that vector, which
+    then says nothing about recall. ``own`` says that the graph's own vectors are asked, in its order; each pair then comes once.
     """
     sample = np.linspace(0, len(asked) - 1, min(audited, len(asked))).astype(int)
     truth = asked[sample] @ vectors.T >= least
+    if own:
+        truth[np.arange(len(sample)), sample] = False  # every vector finds itself
     while beam < len(vectors):
         ids, scores = search(vectors, graph, asked[sample], beam)
         hit = truth & False
         row, column = np.nonzero((ids >= 0) & (scores >= least))
         hit[row, ids[row, column]] = True
-        hit[(scores[:, -1] >= least)] = truth[(scores[:, -1] >= least)]
-        if (hit & truth).sum() >= least_recall * truth.sum():
+        told = truth.any(axis=1) & (scores[:, -1] < least)
+        if not told.any() or ((hit & truth)[told].sum(axis=1) / truth[told].sum(axis=1)).mean() >= least_recall:
             break
         beam *= 2
-    a, b = [], []
-    for low in range(0, len(asked), _AT_ONCE):
-        part = asked[low:low + _AT_ONCE]
-        whole = np.ones(len(part), bool)
-        if beam < len(vectors):
-            ids, scores = search(vectors, graph, part, beam)
-            whole = scores[:, -1] >= least
-            row, column = np.nonzero((ids >= 0) & (scores >= least) & ~whole[:, None])
+    whole = np.ones(len(asked), bool)
+    if beam < len(vectors):
+        a, b = [], []
+        for low in range(0, len(asked), _AT_ONCE):
+            ids, scores = search(vectors, graph, asked[low:low + _AT_ONCE], beam)
+            whole[low:low + _AT_ONCE] = scores[:, -1] >= least
+            row, column = np.nonzero((ids >= 0) & (scores >= least) & (scores[:, -1:] < least))
             a.append(row + low)
             b.append(ids[row, column])
-        at = np.flatnonzero(whole)
-        row, column = np.nonzero(part[at] @ vectors.T >= least)
-        a.append(at[row] + low)
-        b.append(column)
-    return np.concatenate(a), np.concatenate(b)
+        a, b = np.concatenate(a), np.concatenate(b)
+        if own:  # either of two vectors may have found the other
+            pair = np.unique(np.minimum(a, b) * len(vectors) + np.maximum(a, b))
+            a, b = pair // len(vectors), pair % len(vectors)
+            once = (a != b) & ~whole[a] & ~whole[b]
+            a, b = a[once], b[once]
+        yield a, b
+    at = np.flatnonzero(whole)
+    for low in range(0, len(at), _WHOLE_AT_ONCE):
+        part = at[low:low + _WHOLE_AT_ONCE]
+        row, b = np.nonzero(asked[part] @ vectors.T >= least)
+        a = part[row]
+        if own:
+            once = (a != b) & (~whole[b] | (a < b))
+            a, b = a[once], b[once]
+        yield a, b

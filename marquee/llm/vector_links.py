@@ -7,7 +7,7 @@ searches its own shard's graph and those of the shards before it, so that every
 shards meets once. What a search finds is verified by cosine in double
 precision.
 
-Equal vectors are one node with a weight. A task counts the links of each
+Equal vectors are one node with a weight. A task takes the links in parts, counts those of each
 node and passes on only as many of them as hold its classes together.
 """
 
@@ -35,26 +35,25 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def _holding_together(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
-    """Those links without which some would not be connected."""
-    root: dict[int, int] = {}
-
-    def find(x: int) -> int:
-        while root.get(x, x) != x:
-            root[x] = x = root.get(root[x], root[x])
-        return x
-
-    kept = []
-    for x, y in zip(a.tolist(), b.tolist(), strict=True):
-        p, q = find(x), find(y)
-        if p != q:
-            root[max(p, q)] = min(p, q)
-            kept.append((x, y))
-    return kept
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[int]:
+    """Join the classes in ``root`` by the links, and give the places of those that were needed."""
+    needed = []
+    for i in np.flatnonzero(root[a] != root[b]).tolist():
+        x, y = a[i], b[i]
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        while root[y] != y:
+            root[y] = y = root[root[y]]
+        if x != y:
+            root[max(x, y)] = min(x, y)
+            needed.append(i)
+    while needed and (root[root] != root).any():
+        root[:] = root[root]
+    return needed
 
 
 def similar_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                    least: float = 0.93, shard_rows: int = 4096) -> DataFrame:
+                    least: float = 0.93, shard_rows: int = 32768) -> DataFrame:
     """One row for each vector: the id, ``n_links``, ``component_id`` and ``kept``.
 
     Two vectors are linked if their labels are equal and not null and their
@@ -66,6 +65,9 @@ def similar_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
     no links. The shorter of two vectors is filled up with zeros. Rows with
     the same id and vector are linked like other equal ones. Rows with a null
     id have no links and a null class. Other columns of ``rows`` are ignored.
+
+    Every shard of a label is searched for each of the label's vectors. A search takes
+    little longer in a larger graph, so ``shard_rows`` should be as large as a task can hold.
     """
     rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
     usable = (F.col("id").isNotNull() & F.col("label").isNotNull() & finite(F.col("vector"))
@@ -96,20 +98,22 @@ def similar_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
         held, own = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (held, own))
         levels = neighbour_graph.levels_of(len(held))
         links = [np.stack([row[i] for row in graph["links"].iloc[:n]]).astype(np.int64) for i, n in enumerate(levels)]
-        a, b = neighbour_graph.links_above(held.astype(np.float32), links, own.astype(np.float32), least - _SLACK)
-        if graph["shard"].iloc[0] == asked["shard"].iloc[0]:
-            pair = np.unique(np.minimum(a, b) * len(held) + np.maximum(a, b))
-            a, b = pair // len(held), pair % len(held)
-            a, b = a[a != b], b[a != b]
-        keep = np.concatenate([np.einsum("nd,nd->n", own[a[i:i + 65536]], held[b[i:i + 65536]]) >= least
-                               for i in range(0, len(a), 65536)] or [np.zeros(0, bool)])
-        a, b = a[keep], b[keep]
-        of_a, of_b = asked["node"].to_numpy(), graph["node"].to_numpy()
-        counts = [pd.DataFrame({"node": nodes, "links": np.bincount(at, weights=weight, minlength=len(nodes)).astype(np.int64)})
-                  for nodes, at, weight in ((of_a, a, graph["weight"].to_numpy()[b]), (of_b, b, asked["weight"].to_numpy()[a]))]
-        chain = pd.DataFrame(_holding_together(of_a[a], of_b[b]), columns=["node", "other"]).assign(links=0)
-        counts = pd.concat(counts)
-        return pd.concat([counts[counts["links"] > 0].assign(other=-1), chain])[["node", "other", "links"]].assign(joins=lambda x: x["links"] == 0)
+        same = graph["shard"].iloc[0] == asked["shard"].iloc[0]
+        of_a, of_b, weight_a, weight_b = (x[c].to_numpy() for c in ("node", "weight") for x in (asked, graph))
+        links_a, links_b, chain = np.zeros(len(own)), np.zeros(len(held)), []
+        root, shift = np.arange(len(own) + len(held)), 0 if same else len(own)
+        for some_a, some_b in neighbour_graph.links_above(held.astype(np.float32), links, own.astype(np.float32), least - _SLACK, own=same):
+            for i in range(0, len(some_a), 65536):
+                a, b = some_a[i:i + 65536], some_b[i:i + 65536]
+                keep = np.einsum("nd,nd->n", own[a], held[b]) >= least
+                a, b = a[keep], b[keep]
+                links_a += np.bincount(a, weights=weight_b[b], minlength=len(own))
+                links_b += np.bincount(b, weights=weight_a[a], minlength=len(held))
+                needed = _join(root, a, b + shift)
+                chain.append(pd.DataFrame({"node": of_a[a[needed]], "other": of_b[b[needed]], "links": 0, "joins": True}))
+        counts = [pd.DataFrame({"node": nodes, "other": -1, "links": n.astype(np.int64), "joins": False})[n > 0]
+                  for nodes, n in ((of_a, links_a), (of_b, links_b))]
+        return pd.concat(counts + [c for c in chain if len(c)])
 
     as_graph = graphs.withColumn("later", F.explode(F.sequence(F.col("shard"), F.col("shards") - 1))).withColumn("earlier", F.col("shard"))
     as_asked = (graphs.drop("links").withColumn("earlier", F.explode(F.sequence(F.lit(0), F.col("shard")))).withColumn("later", F.col("shard")))

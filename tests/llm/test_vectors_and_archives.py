@@ -47,6 +47,25 @@ def test_similar_vectors_match_brute_force(spark):
     assert vector_links.similar_vectors(frame(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("shard_rows", [900, 5000])
+def test_large_shards_keep_the_links_of_small_groups(spark, shard_rows):
+    """One dense group has nearly all links; 600 pairs and 40 groups of five must not be lost beside it."""
+    rng = np.random.default_rng(11)
+    sizes = [700] + [2] * 600 + [5] * 40
+    v = np.concatenate([c + rng.normal(size=(n, 24)) * 0.12 for n, c in zip(sizes, rng.normal(size=(len(sizes), 24)), strict=True)])
+    v = v[rng.permutation(len(v))]
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    rows = vector_links.similar_vectors(frame(spark, [(i, x.tolist(), 1) for i, x in enumerate(v)]), shard_rows=shard_rows).toPandas()
+    assert len(rows) == len(v)
+    found, want = rows.sort_values("vec_id")["n_links"].to_numpy(), near.sum(axis=1) - 1
+    assert (found <= want).all() and (found / np.maximum(want, 1))[want > 0].mean() > 0.99
+    classes = np.arange(len(v))
+    for _ in range(50):
+        classes = np.where(near, classes, len(v)).min(axis=1)
+    assert (rows.sort_values("vec_id")["component_id"].to_numpy() == classes).mean() > 0.99
+
+
 def test_graph_search_finds_nearest():
     v = np.random.default_rng(1).normal(size=(3000, 16)).astype(np.float32)
     v /= np.linalg.norm(v, axis=1, keepdims=True)
