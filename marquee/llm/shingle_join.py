@@ -12,7 +12,8 @@ The join is exact: no link between different texts is missed.
 3. Under each shared key, every text is compared with the first one only. That
    is enough for almost all copies, and linear in the size of a group.
 4. Texts that share a key but are still in different classes are compared
-   with each other.
+   with each other. A key that very many of them have is cut into blocks, and
+   each task compares one block with another.
 
 Candidates are first tested on sizes and parity bits, which can only
 overestimate the similarity; the sets of the rest are compared in full.
@@ -34,6 +35,8 @@ from marquee.llm.words import mix
 _ROWS = 500
 #: Equal sets are first gathered in so many groups, so that one set may be that of most texts.
 _SALTS = 1024
+#: One task compares about so many texts under a key with as many others.
+_BLOCK_ROWS = 10_000
 #: Tables of up to so many ids or pairs of ids (16 MB) are sent to every task.
 _MOST_SENT = 1_000_000
 _ABOUT = pa.struct([("size", pa.int32()), ("digest", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64())),
@@ -99,6 +102,17 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
     return near.select("id", "first").unionByName(firsts.select("id", "first")).where(F.col("id") != F.col("first"))
 
 
+def _in_blocks(split: DataFrame, own: str, other: str) -> DataFrame:
+    """One side of a join of texts under a key, for each block of the other side.
+
+    ``holders`` is the number of texts under the key. The side's own block of
+    each text comes from its id and stands in column ``own``.
+    """
+    blocks = F.ceil(F.col("holders") / _BLOCK_ROWS).cast("int")
+    return (split.withColumn(own, F.pmod(F.xxhash64("id"), blocks).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), blocks - 1))).drop("holders"))
+
+
 def _sent_if_small(df: DataFrame) -> DataFrame:
     """Have a written table of ids sent to all tasks if it is small, else shuffled."""
     return F.broadcast(df) if df.count() <= _MOST_SENT else df
@@ -174,14 +188,16 @@ def similar_text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     to_first = to_first.join(side("a"), "a").join(side("b"), "b").where(_plausible(percent))
     links = write_table(verified(to_first).unionByName(_equal_sets(sets).toDF("a", "b")), "similar")
     classes = connected_components(links, "a", "b")
-    under_key = Window.partitionBy("key")
-    split = write_table(
+    classed = write_table(
         shared.select("key", "id").join(classes.withColumnRenamed("node", "id"), "id", "left")
-        .select("key", "id", F.coalesce("component", "id").alias("class"))
-        .withColumn("low", F.min("class").over(under_key)).withColumn("high", F.max("class").over(under_key))
-        .where(F.col("low") < F.col("high")).select("key", "id", "class"), "split")
-    left, right = [split.toDF("key", x, f"class_{x}").join(side(x), x) for x in "ab"]
-    across = left.join(right, (left["key"] == right["key"]) & (F.col("class_a") < F.col("class_b")) & _plausible(percent))
+        .select("key", "id", F.coalesce("component", "id").alias("class")), "classed")
+    # An aggregate and a join, as a window would take all rows of a key through one task.
+    mixed = (classed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("holders"))
+             .where(F.col("low") < F.col("high")).select("key", "holders"))
+    split = write_table(classed.join(mixed, "key"), "split")
+    left = _in_blocks(split, "block_a", "block_b").withColumnsRenamed({"id": "a", "class": "class_a"}).join(side("a"), "a")
+    right = _in_blocks(split, "block_b", "block_a").withColumnsRenamed({"id": "b", "class": "class_b"}).join(side("b"), "b")
+    across = left.join(right, ["key", "block_a", "block_b"]).where((F.col("class_a") < F.col("class_b")) & _plausible(percent))
     classes = connected_components(links.unionByName(verified(across)), "a", "b")
     return (sets.join(classes.withColumnRenamed("node", "id"), "id", "left")
             .select(F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"),

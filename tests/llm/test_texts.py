@@ -47,6 +47,34 @@ def test_similar_texts_match_brute_force(spark):
     assert got == {i: (len(s), classes[i]) for i, s in enumerate(sets)}
 
 
+def test_texts_under_one_key_are_compared_in_blocks(spark, monkeypatch):
+    """Most texts hold one passage; a few pairs of them are alike beyond it."""
+    monkeypatch.setattr(shingle_join, "_BLOCK_ROWS", 16)
+    texts = []
+    for i in range(150):
+        own = [f"t{i // 2 if i % 10 < 2 else i + 1000}n{k}" for k in range(45)]
+        own[i % 2 * 44] = f"only{i}"
+        texts.append(" ".join(STORY.split()[:60] + own))
+    sets = [shingles(t) for t in texts]
+    expected = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            expected[b] = expected[a]
+    assert sum(c != i for i, c in enumerate(expected)) == 15
+    got = {r.doc_id: r.component_id for r in shingle_join.similar_text_classes(documents(spark, texts)).collect()}
+    assert got == dict(enumerate(expected))
+
+
+def test_blocks_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "_BLOCK_ROWS", 16)
+    under_key = spark.range(100).select(F.lit(7).alias("key"), "id", F.lit(100).alias("holders"))
+    left = shingle_join._in_blocks(under_key, "x", "y").withColumnRenamed("id", "a")
+    right = shingle_join._in_blocks(under_key, "y", "x").withColumnRenamed("id", "b")
+    pairs = left.join(right, ["key", "x", "y"])
+    assert pairs.count() == pairs.select("a", "b").distinct().count() == 100 * 100
+    assert pairs.groupBy("x", "y").count().count() == 7 * 7
+
+
 def test_similar_texts_of_nothing(spark):
     assert shingle_join.similar_text_classes(documents(spark, [])).count() == 0
 
