@@ -117,22 +117,19 @@ def _rating_deltas(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iter
     for pdf in rows:
         if len(pdf) == 0:
             continue
-        first = pdf.sort_values(["file_name", "line_no"], kind="mergesort").iloc[0]
-        if best is None or (first["file_name"], int(first["line_no"])) < (best["file_name"], int(best["line_no"])):
-            best = first
+        rated_at = pdf["rated_at"].iloc[0]
+        first = min(zip(pdf["file_name"].tolist(), pdf["line_no"].tolist(), pdf["rating"].tolist(), strict=True))
+        best = first if best is None else min(best, first)
     if best is None:
         return
-    user_id, movie_id, rated_at = key
+    count, gain = 1, best[2]
     if state.exists:
-        old_file, old_line, old_rating = state.get
-        if (best["file_name"], int(best["line_no"])) >= (old_file, int(old_line)):
+        old = state.get
+        if best[:2] >= (old[0], old[1]):
             return
-        delta = (0, float(best["rating"]) - float(old_rating))
-    else:
-        delta = (1, float(best["rating"]))
-    state.update((str(best["file_name"]), int(best["line_no"]), float(best["rating"])))
-    yield pd.DataFrame({"movie_id": [movie_id], "dn": [delta[0]], "dsum": [delta[1]],
-                        "rated_at": [best["rated_at"]]})
+        count, gain = 0, best[2] - old[2]
+    state.update(best)
+    yield pd.DataFrame({"movie_id": [key[1]], "dn": [count], "dsum": [gain], "rated_at": [rated_at]})
 
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
