@@ -75,6 +75,9 @@ def encode_or_reject(df: DataFrame, indexer: StringIndexerModel,
     strict = indexer.copy()
     strict.setHandleInvalid("error")
     encoded = strict.transform(flagged.where(F.col("_encodable")).drop("_encodable"))
+    # The indexer pads shorter code lists with nulls, and Spark can't write a column whose metadata hold a null.
+    encoded = encoded.withColumns({index_suffix(c): F.col(index_suffix(c)).alias(index_suffix(c), metadata={
+        "ml_attr": {"name": index_suffix(c), "type": "nominal", "vals": codes}}) for c, codes in zip(cols, indexer_labels(indexer))})
     rejected = flagged.where(~F.col("_encodable")).drop("_encodable")
     return encoded, rejected
 

@@ -114,3 +114,14 @@ def test_predictions_of_new_specimens_follow_the_tree(spark, sf001):
         last[r.specimen_id] = max(last.get(r.specimen_id, (0, 0)), (r.step, r.node))
     classes = {r.node: r.prediction for r in classify.tree_node_profile(spark, sf001).select("node", "prediction").distinct().collect()}
     assert scored == {i: classes[node] for i, (_, node) in last.items()}
+
+
+def test_encoded_rows_can_be_written(spark, tmp_path):
+    """Columns with different numbers of codes keep their own code lists in the file."""
+    rows = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", "x")], "c1 string, c2 string")
+    indexer = features.fit_category_indexer(features.category_index_table(rows, ["c1", "c2"]), ["c1", "c2"])
+    encoded, _ = features.encode_or_reject(rows, indexer, ["c1", "c2"])
+    encoded.write.parquet(f"{tmp_path}/encoded")
+    found = spark.read.parquet(f"{tmp_path}/encoded")
+    assert sorted(map(tuple, found.select("c1_index", "c2_index").collect())) == [(0.0, 0.0), (0.0, 0.0), (1.0, 0.0)]
+    assert [found.schema[c].metadata["ml_attr"]["vals"] for c in ("c1_index", "c2_index")] == [["b", "a"], ["x"]]
