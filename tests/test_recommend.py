@@ -77,3 +77,11 @@ def test_pair_counts_with_a_hot_user(spark):
         for x, y in itertools.permutations(sorted(items), 2):
             expected[(x, y)] = expected.get((x, y), 0) + 1
     assert got == expected
+
+
+def test_pairs_are_dealt_to_tasks_by_their_number(spark):
+    """200 users with 10 likes each make 20,000 pairs; no task makes more than a few thousand of them."""
+    liked = spark.range(2000).selectExpr("id div 10 AS user_id", "id % 10 AS movie_id")
+    made = recommend._paired(liked, 2000, pairs_per_task=1000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in made) == 20_000
+    assert max(r["count"] for r in made) <= 4000
