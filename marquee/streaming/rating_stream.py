@@ -11,22 +11,18 @@ the replay replaces its own partial output instead of adding to it. The
 current ratings are the log read through the batch-ingest dedup rule (per
 (user, movie, rated_at) the line with the smallest (file name, line)).
 
-The running per-movie statistics use keyed streaming state: one state per
-rating key remembers the line it was taken from and emits count and sum
-deltas (a new rating, or a correction when an earlier line of the same key
-arrives late), and a streaming aggregate adds the deltas per movie. No
-watermark: a late rating counts whenever it arrives, so state grows with
-the number of distinct ratings (use the RocksDB state store at scale).
+The running per-movie statistics keep one state per rating key: the first line
+it was seen on, and when. Each micro-batch learns from it which ratings are new
+and which were corrected by an earlier line that arrived late, and adds both to
+the totals of the batch before. No watermark: a late rating counts whenever it
+arrives, so state grows with the number of distinct ratings (use the RocksDB
+state store at scale).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from marquee.sources import rating_files
 
@@ -102,36 +98,7 @@ def ingested_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir}/quarantine").drop("batch_id")
 
 
-_DELTA_SCHEMA = "movie_id long, dn long, dsum double, rated_at timestamp_ntz"
-_STATE_SCHEMA = "file_name string, line_no long, rating double"
-
-
-def _rating_deltas(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per rating key: emit +1 and the rating the first time the key is
-    seen; when a line with a smaller (file name, line) arrives later, emit
-    the rating correction; otherwise nothing.
-
-    The key's rows arrive as Arrow batches; only the best line so far is
-    kept, so a heavily repeated rating never sits in memory at once."""
-    best = None
-    for pdf in rows:
-        if len(pdf) == 0:
-            continue
-        rated_at = pdf["rated_at"].iloc[0]
-        first = min(zip(pdf["file_name"].tolist(), pdf["line_no"].tolist(), pdf["rating"].tolist(), strict=True))
-        best = first if best is None else min(best, first)
-    if best is None:
-        return
-    count, gain = 1, best[2]
-    if state.exists:
-        old = state.get
-        if best[:2] >= (old[0], old[1]):
-            return
-        count, gain = 0, best[2] - old[2]
-    state.update(best)
-    yield pd.DataFrame({"movie_id": [key[1]], "dn": [count], "dsum": [gain], "rated_at": [rated_at]})
-
-
+RATING_KEY = ["user_id", "movie_id", "rated_at"]
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -147,18 +114,37 @@ def start_movie_means(spark: SparkSession, landing_dir: str, output_dir: str, ch
     if not spark.conf.get(STATE_STORE_CONF, None):
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
     lines = landed_lines(spark, landing_dir, max_files_per_trigger)
-    valid = rating_files.classify_lines(lines).where(F.col("kind") == "valid").select(
-        "user_id", "movie_id", "rated_at", "rating", "file_name", "line_no")
-    deltas = valid.groupBy("user_id", "movie_id", "rated_at").applyInPandasWithState(
-        _rating_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", "NoTimeout")
-    per_movie = deltas.groupBy("movie_id").agg(
-        F.sum("dn").alias("n"), F.sum("dsum").alias("total"), F.max("rated_at").alias("last_rated_at"))
+    now = F.current_timestamp()  # the same for all rows of a micro-batch
+    valid = rating_files.classify_lines(lines).where(F.col("kind") == "valid").withColumn("seen", now)
+    ratings = (valid.groupBy(*RATING_KEY).agg(F.min(F.struct("file_name", "line_no", "rating", "seen")).alias("first"),
+                                              F.min("seen").alias("since"), F.max("seen").alias("until"))
+               .select(*RATING_KEY, "first.*", ((F.col("since") == now) & (F.col("until") == now)).alias("is_new"), now.alias("now")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("movie_id", "n", (F.col("total") / F.col("n")).alias("mean_rating"), "last_rated_at")
+        session = batch.sparkSession
+        kept, totals = f"{checkpoint_dir}/first_lines", f"{checkpoint_dir}/movie_totals"
+        (batch.where(F.col("seen") == F.col("now")).select(*RATING_KEY, "file_name", "line_no", "rating", "is_new")
+         .write.mode("overwrite").parquet(f"{kept}/batch_id={batch_id}"))
+        changed = session.read.parquet(f"{kept}/batch_id={batch_id}")
+        gains = changed.where("is_new").select("movie_id", F.lit(1).alias("n"), F.col("rating").alias("total"), "rated_at")
+        corrected = changed.where("NOT is_new")
+        if not corrected.isEmpty():
+            replaced = (session.read.parquet(kept).where(F.col("batch_id") < batch_id).join(corrected.select(*RATING_KEY), RATING_KEY)
+                        .groupBy(*RATING_KEY).agg(F.min(F.struct("file_name", "line_no", "rating")).alias("old")))
+            gains = gains.unionByName(corrected.join(replaced, RATING_KEY).select(
+                "movie_id", F.lit(0).alias("n"), (F.col("rating") - F.col("old.rating")).alias("total"), "rated_at"))
+        parts = gains.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("rated_at").alias("last_rated_at"),
+                                              F.lit(True).alias("changed"))
+        if batch_id:
+            parts = parts.unionByName(session.read.parquet(f"{totals}/batch_id={batch_id - 1}").withColumn("changed", F.lit(False)))
+        (parts.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("last_rated_at").alias("last_rated_at"),
+                                       F.max("changed").alias("changed"))
+         .write.mode("overwrite").parquet(f"{totals}/batch_id={batch_id}"))
+        (session.read.parquet(f"{totals}/batch_id={batch_id}").where("changed")
+         .select("movie_id", "n", (F.col("total") / F.col("n")).alias("mean_rating"), "last_rated_at")
          .write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}"))
 
-    writer = (per_movie.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = (ratings.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -56,3 +56,19 @@ def test_running_means_with_late_correction(spark):
     rating_stream.start_movie_means(spark, landing, out, ckpt).awaitTermination()
     means = {r.movie_id: (r.n, r.mean_rating) for r in rating_stream.movie_means(spark, out).collect()}
     assert means == {10: (2, 3.5), 11: (2, 3.25)}
+
+
+def test_running_means_keep_corrections_over_many_batches(spark):
+    """Made-up files: each later one sorts first and corrects the same rating; one repeats it without effect."""
+    work = tempfile.mkdtemp(prefix="marquee-means-")
+    for name, stars in (("d", 1.0), ("c", 2.0), ("e", 5.0), ("b", 4.5)):
+        os.makedirs(f"{work}/landing", exist_ok=True)
+        with open(f"{work}/landing/.{name}", "w", encoding="utf-8") as fh:
+            fh.write(f"1,10,{stars},100\n{ord(name)},10,3.0,50\n")
+        os.replace(f"{work}/landing/.{name}", f"{work}/landing/{name}.csv")
+        query = rating_stream.start_movie_means(spark, f"{work}/landing", f"{work}/out", f"{work}/ckpt")
+        query.awaitTermination()
+    # Ratings are counted by Spark's own aggregate, without a Python call for each.
+    assert [op["operatorName"] for op in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+    found = rating_stream.movie_means(spark, f"{work}/out").first()
+    assert (found.movie_id, found.n, found.mean_rating) == (10, 5, (4.5 + 4 * 3.0) / 5)
