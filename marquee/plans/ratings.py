@@ -100,7 +100,7 @@ RECOMMEND_ITEMS_SQL = ITEM_BEST_PARTNER_SQL
 
 
 def recommend_items(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
-    """The whole recommendation as one lazy plan, without text outputs."""
+    """The whole recommendation as one plan, without text outputs."""
     return recommend.recommend_items(_ratings(spark, tables_dir), threshold)
 
 
