@@ -103,19 +103,28 @@ def _chunks(n: int, width: int, budget: int = 4_000_000):
 
 def _nearest_all(x: np.ndarray, cp: np.ndarray, sq: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every row and fit: the nearest centre (lowest index on ties) and
-    its squared distance, via |x|^2 - 2 x.c + |c|^2 with one matrix product
-    per chunk of rows for all fits together."""
-    f, k, d = cp.shape
-    flat = cp.reshape(f * k, d).T
-    near = np.empty((len(x), f), dtype=np.int64)
-    dmin = np.empty((len(x), f))
-    for sl in _chunks(len(x), f * k):
-        xs = x[sl]
-        dist = (xs * xs).sum(axis=1)[:, None] - 2.0 * (xs @ flat) + sq.reshape(-1)[None, :]
-        dist = dist.reshape(len(xs), f, k)
-        idx = dist.argmin(axis=2)
-        near[sl] = idx
-        dmin[sl] = np.maximum(np.take_along_axis(dist, idx[..., None], axis=2)[..., 0], 0.0)
+    its squared distance, via |x|^2 - 2 x.c + |c|^2.
+
+    Fits with equally many centres share one matrix product per chunk of rows, so
+    no work goes into padding. It gives |c|^2 - 2 x.c at once, and chunks are small
+    enough to stay in the processor's cache while the centres are compared."""
+    d = cp.shape[2]
+    near = np.empty((len(x), len(cp)), dtype=np.int64)
+    dmin = np.empty((len(x), len(cp)))
+    rows = np.vstack([x.T, np.ones(len(x))])
+    norms = (x * x).sum(axis=1)[:, None]
+    sizes = np.isfinite(sq).sum(axis=1)
+    for k in np.unique(sizes):
+        fits = np.flatnonzero(sizes == k)
+        centres = np.concatenate([-2.0 * cp[fits, :k], sq[fits, :k, None]], axis=2).transpose(1, 0, 2).reshape(-1, d + 1)
+        for sl in _chunks(len(x), len(centres), 400_000):
+            dist = (centres @ rows[:, sl]).reshape(k, len(fits), -1)
+            best, idx = dist[0], np.zeros(dist.shape[1:], dtype=np.int32)
+            for c in range(1, k):
+                np.maximum(idx, (dist[c] < best) * np.int32(c), out=idx)  # c only grows, so this sets it where nearer
+                np.minimum(best, dist[c], out=best)
+            near[sl, fits] = idx.T
+            dmin[sl, fits] = np.maximum(best.T + norms[sl], 0.0)
     return near, dmin
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 
-from marquee.operators import clustering
+from marquee.operators import clustering, kmeans_many
 from marquee.operators.kmeans_many import Fit, fit_many, keyed_uniforms
 from marquee.plans import measurements
 
@@ -165,3 +166,19 @@ def test_raw_and_scaled_clusters_agree(spark, sf001):
     assert sum(r.n for r in table) == rows
     assert sum(max(r.n for r in table if r.raw_cluster == a) for a in range(5)) >= 0.8 * rows
     assert all(math.isclose(sum(r.share for r in table if r.raw_cluster == a), 1) for a in range(5))
+
+
+def test_nearest_centres_of_many_fits_need_little_memory():
+    """Fits of different sizes get their exact nearest centres, the first of equal ones, without a table of all distances."""
+    draw = np.random.default_rng(3)
+    rows, sets = draw.normal(size=(5000, 7)), [draw.normal(size=(k, 7)) for k in (2, 26) for _ in range(20)]
+    sets[0][1] = sets[0][0]
+    padded = kmeans_many._padded(sets, 7)
+    tracemalloc.start()
+    near, dist2 = kmeans_many._nearest_all(rows, *padded)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6 and not near[:, 0].any()
+    for f, centres in enumerate(sets):
+        exact = ((rows[:, None] - centres) ** 2).sum(axis=2)
+        assert (near[:, f] == exact.argmin(axis=1)).all() and np.allclose(dist2[:, f], exact.min(axis=1))
