@@ -85,3 +85,10 @@ def test_pairs_are_dealt_to_tasks_by_their_number(spark):
     made = recommend._paired(liked, 2000, pairs_per_task=1000).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in made) == 20_000
     assert max(r["count"] for r in made) <= 4000
+
+
+def test_best_partner_is_found_without_sorting_pairs(spark):
+    rows = [(1, 5, 3), (1, -4, 3), (1, 9, 2), (2, 2**63 - 1, 1), (3, -2**63, 7), (3, 1, 6), (4, 8, 10**12), (4, 7, 10**12 - 1)]
+    best = recommend.item_best_partner(spark.createDataFrame(rows, "movie_id long, other_id long, n long"))
+    assert "Sort" not in best._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in best.collect()} == {(1, -4, 3), (2, 2**63 - 1, 1), (3, -2**63, 7), (4, 8, 10**12)}
