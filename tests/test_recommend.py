@@ -92,3 +92,15 @@ def test_best_partner_is_found_without_sorting_pairs(spark):
     best = recommend.item_best_partner(spark.createDataFrame(rows, "movie_id long, other_id long, n long"))
     assert "Sort" not in best._jdf.queryExecution().executedPlan().toString()
     assert {tuple(r) for r in best.collect()} == {(1, -4, 3), (2, 2**63 - 1, 1), (3, -2**63, 7), (4, 8, 10**12)}
+
+
+def test_top_partners_are_cut_before_they_are_sorted(spark):
+    """Counts with many ties, held 50 and 1000 at a time; only what is left of them is ordered in Spark."""
+    rows = [(i, o, (i * o) % 5 + 1) for i in range(7) for o in range(100, 160)] + [(9, 1, 1)]
+    pairs = spark.createDataFrame(rows, "movie_id long, other_id long, n long").repartition(3)
+    expected = {(m, rank, o, n) for m in {r[0] for r in rows}
+                for rank, (n, o) in enumerate(sorted(((r[2], r[1]) for r in rows if r[0] == m), key=lambda p: (-p[0], p[1]))[:4], 1)}
+    for held in (50, 1000):
+        top = recommend.item_top_partners(pairs, 4, held)
+        assert "Sort" not in top._jdf.queryExecution().executedPlan().toString().split("MapInPandas")[1]
+        assert {tuple(r) for r in top.collect()} == expected
